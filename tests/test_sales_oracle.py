@@ -1,0 +1,17 @@
+"""Spark jobs against their reference SQL, on the small and the odd tables."""
+
+import pytest
+
+from salesmart.jobs import sales
+from tests.oracle import assert_same, duck
+
+CASES = [
+    ("weekly_sales_aggregate", sales.weekly_sales_aggregate, sales.WEEKLY_SALES_AGGREGATE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, data_dir, folder, name, job, sql):
+    root = f"{data_dir}/{folder}"
+    assert_same(job(spark, root), duck(root), sql)
