@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import MONEY_SUM
-from salesmart.operators.quality import MIN_COMPLETE_PCT, is_complete, listing_size, passes_gate
-from salesmart.session import bounded_broadcast
+from salesmart.operators.quality import MIN_COMPLETE_PCT, gated_rollup, is_complete, over_complete
 
 AGG_KEYS = ("date", "region", "product_id")
 
@@ -53,34 +52,77 @@ def file_grain_sales(lines: DataFrame) -> DataFrame:
     )
 
 
-def gated_file_grain(lines: DataFrame, listing: DataFrame, min_pct: float = MIN_COMPLETE_PCT,
-                     listing_rows: int | None = None) -> DataFrame:
-    """File-grain sales of accepted files only, with the file's batch ``date``.
-
-    Lines are scanned once.  Each file's gate counts come from a window over
-    the file-grain aggregate: that shuffle moves one row per (file, region,
-    product), bounded by the number of products, never the lines themselves.
-    """
-    fine = file_grain_sales(lines)
-    per_file = Window.partitionBy("file_name")
-    fine = (fine.withColumn("file_lines", F.sum("lines").over(per_file))
-            .withColumn("file_complete_lines", F.sum("complete_lines").over(per_file)))
-    dates = listing.select("file_name", F.col("batch_date").alias("date"))
-    rows = listing_rows if listing_rows is not None else listing_size(listing)
-    return (fine.where(passes_gate(F.col("file_lines"), F.col("file_complete_lines"), min_pct)
-                       & (F.col("complete_lines") > 0))
-            .join(bounded_broadcast(dates, known_rows=rows), "file_name"))
-
-
 def gated_weekly_sales(lines: DataFrame, listing: DataFrame, min_pct: float = MIN_COMPLETE_PCT,
                        listing_rows: int | None = None, by: Sequence[str] = AGG_KEYS) -> DataFrame:
     """The weekly aggregate over complete lines of accepted files.
 
-    Accepted file-grain rows (see :func:`gated_file_grain`) are rolled up to
-    ``by``; quantity and sale_amount are exact sums, aov = sale_amount / lines.
+    Lines are scanned once: pre-aggregated per (file, region, product) with
+    the gate decided on that small aggregate (see :func:`gated_rollup`), then
+    rolled up to ``by``.  quantity and sale_amount are exact sums and
+    aov = sale_amount / lines.
     """
-    rolled = (gated_file_grain(lines, listing, min_pct, listing_rows)
-              .groupBy(*by).agg(F.sum("quantity").alias("quantity"),
-                                F.sum("sale_amount").alias("sale_amount"),
-                                F.sum("complete_lines").alias("_n")))
+    fine = gated_rollup(lines, listing, [c for c in by if c not in ("date", "file_name")],
+                        {"quantity": F.sum(over_complete(F.col("quantity"))),
+                         "sale_amount": F.sum(over_complete(F.col("sale_amount")))},
+                        min_pct, listing_rows)
+    rolled = fine.groupBy(*by).agg(F.sum("quantity").alias("quantity"),
+                                   F.sum("sale_amount").alias("sale_amount"),
+                                   F.sum("complete_lines").alias("_n"))
     return _finish(rolled, by, "_n")
+
+
+def sales_summary(rolled: DataFrame, sales_col: str = "complete_lines",
+                  amount_col: str = "sale_amount") -> DataFrame:
+    """Sale count, total and average per region, per product and per pair, in one result.
+
+    ``rolled`` holds partial counts and sums with ``region`` and
+    ``product_id`` columns (lines, or any pre-aggregate of them).  One
+    grouping-sets aggregation computes the three levels; ``grouping_level``
+    names each row's level and the rolled-up key is null.
+    """
+    agg = rolled.groupingSets(
+        [["region"], ["product_id"], ["region", "product_id"]], "region", "product_id"
+    ).agg(F.grouping_id().alias("_gid"),
+          F.sum(sales_col).alias("sales"),
+          F.sum(amount_col).alias("total_amount"))
+    level = (F.when(F.col("_gid") == 1, F.lit("region"))
+             .when(F.col("_gid") == 2, F.lit("product"))
+             .otherwise(F.lit("region_product")))
+    return agg.select(level.alias("grouping_level"), "region", "product_id",
+                      F.col("sales").cast("bigint").alias("sales"),
+                      F.col("total_amount").cast(MONEY_SUM).alias("total_amount"),
+                      (F.col("total_amount").cast("double") / F.col("sales")).alias("average_sale_amount"))
+
+
+def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], k: int,
+                    rank_col: str = "rank", buckets: int = 64,
+                    bucket_cols: Sequence[str] | None = None) -> DataFrame:
+    """The first ``k`` rows of each group in ``order_cols`` order, numbered 1..k.
+
+    Two stages keep a hot group from landing in one task: rows are first
+    ranked within (group, hash bucket) and only each bucket's top ``k``
+    survive, then the survivors (at most ``k * buckets`` per group) are
+    ranked within the group.  The result equals a single ranking as long as
+    ``order_cols`` ends in a total order.
+    """
+    bucket_cols = list(bucket_cols) if bucket_cols is not None else df.columns
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in bucket_cols]), F.lit(buckets))
+    local = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_cols)
+    final = Window.partitionBy(*group_cols).orderBy(*order_cols)
+    return (df.withColumn("_bucket", bucket)
+            .withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
+            .withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+            .drop("_bucket", "_local"))
+
+
+def with_previous(df: DataFrame, keys: Sequence[str], date_col: str, value_col: str,
+                  days: int = 7, prev_col: str = "prev", change_col: str = "change") -> DataFrame:
+    """Add the value of the same ``keys`` ``days`` earlier and the change since then.
+
+    An exact-date self join, so a missing earlier week gives null rather
+    than the value of an older week.
+    """
+    prev = df.select(*keys, F.date_add(F.col(date_col), days).alias(date_col),
+                     F.col(value_col).alias(prev_col))
+    out = df.join(prev, [*keys, date_col], "left")
+    return out.withColumn(change_col, F.col(value_col) - F.col(prev_col))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import SALES_FIELDS, all_present
@@ -117,3 +117,135 @@ def completeness_report(listing: DataFrame, lines: DataFrame, grid: DataFrame,
         F.col("lines").cast("bigint").alias("lines"),
         F.col("complete_lines").cast("bigint").alias("complete_lines"),
         gate_status(F.col("lines"), F.col("complete_lines"), listed, min_pct).alias("status"))
+
+
+COMPLETE_FLAG = "_complete"
+
+
+def over_complete(expr: Column) -> Column:
+    """``expr`` for complete lines, null otherwise (for use inside aggregates)."""
+    return F.when(F.col(COMPLETE_FLAG), expr)
+
+
+def gated_rollup(lines: DataFrame, listing: DataFrame, keys: Sequence[str | Column],
+                 measures: dict[str, Column], min_pct: float = MIN_COMPLETE_PCT,
+                 listing_rows: int | None = None, gate_first: bool = False) -> DataFrame:
+    """Aggregate complete lines of accepted files per (file_name, date, *keys).
+
+    The listing is joined first (broadcast, bounded by the listing size) so
+    each line carries ``date`` and ``file_region``; unlisted files drop out.
+    Lines are then pre-aggregated at file grain together with each group's
+    line counts, the file's gate is decided by a window over that small
+    aggregate, and only groups of accepted files with complete lines remain.
+    ``measures`` are aggregate expressions; wrap per-line values in
+    :func:`over_complete` so incomplete lines do not contribute.  The
+    ``complete_lines`` column holds each group's complete-line count.
+
+    With ``gate_first`` the gate is decided by a separate per-file count
+    before aggregating (one more scan, no window).  Use it when ``keys`` have
+    high cardinality, such as customers, so that no file's groups gather in
+    one window task.
+    """
+    rows = listing_rows if listing_rows is not None else listing_size(listing)
+    files = listing.select("file_name", F.col("batch_date").alias("date"),
+                          F.col("region").alias("file_region"))
+    if gate_first:
+        counts = file_line_counts(lines)
+        files = files.join(counts.where(passes_gate(F.col("lines"), F.col("complete_lines"), min_pct))
+                           .select("file_name"), "file_name", "left_semi")
+    joined = (lines.join(bounded_broadcast(files, known_rows=rows), "file_name")
+              .withColumn(COMPLETE_FLAG, is_complete()))
+    fine = joined.groupBy("file_name", "date", "file_region", *keys).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.count_if(F.col(COMPLETE_FLAG)).alias("complete_lines"),
+        *[agg.alias(name) for name, agg in measures.items()],
+    )
+    if gate_first:
+        return fine.where(F.col("complete_lines") > 0).drop("_lines")
+    per_file = Window.partitionBy("file_name")
+    return (fine.withColumn("_file_lines", F.sum("_lines").over(per_file))
+            .withColumn("_file_complete", F.sum("complete_lines").over(per_file))
+            .where(passes_gate(F.col("_file_lines"), F.col("_file_complete"), min_pct)
+                   & (F.col("complete_lines") > 0))
+            .drop("_lines", "_file_lines", "_file_complete"))
+
+
+def conform_report(lines: DataFrame, numeric: Sequence[tuple[str, Column]],
+                   text_limits: dict[str, int]) -> DataFrame:
+    """Values that do not fit their target column, with how many lines hold them.
+
+    ``numeric`` pairs a raw text column with its parse expression: a
+    non-null value that parses to null is 'unparsable'.  ``text_limits``
+    gives maximum lengths in code points: longer values are 'too_long'.
+    Empty (null) fields are missing values and are not reported.
+    """
+    checks = []
+    for name, parsed in numeric:
+        raw = F.col(name)
+        checks.append(F.struct(F.lit(name).alias("column_name"), raw.alias("raw_value"),
+                               F.when(raw.isNotNull() & parsed.isNull(), F.lit("unparsable")).alias("problem")))
+    for name, limit in text_limits.items():
+        raw = F.col(name)
+        checks.append(F.struct(F.lit(name).alias("column_name"), raw.alias("raw_value"),
+                               F.when(F.char_length(raw) > limit, F.lit("too_long")).alias("problem")))
+    found = lines.select(F.inline(F.array(*checks))).where(F.col("problem").isNotNull())
+    return (found.groupBy("column_name", "raw_value", "problem")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
+def duplicate_counts(lines: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """Per ``key``: lines, distinct ``fields`` tuples (nulls equal) and repeated lines.
+
+    Two partial aggregations: first per distinct tuple, then per key.
+    """
+    tuples = lines.groupBy(key, *fields).agg(F.count(F.lit(1)).alias("_copies"))
+    return (tuples.groupBy(key).agg(F.sum("_copies").alias("lines"),
+                                    F.count(F.lit(1)).alias("distinct_lines"))
+            .withColumn("repeated_lines", F.col("lines") - F.col("distinct_lines")))
+
+
+def deduplicate(lines: DataFrame, keys: Sequence[str] | None = None,
+                copies_col: str | None = None) -> DataFrame:
+    """One row per distinct ``keys`` tuple (all columns by default).
+
+    With ``copies_col`` the number of collapsed rows is kept.  Identical rows
+    are interchangeable, so no ordering is needed to pick a survivor.
+    """
+    keys = list(keys) if keys is not None else lines.columns
+    if copies_col is None:
+        return lines.dropDuplicates(keys)
+    return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias(copies_col))
+
+
+def orphans(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str) -> DataFrame:
+    """Rows of ``child`` whose non-null key matches no ``parent`` row.
+
+    A null key is not an orphan.  The parent side is reduced to its distinct
+    keys; the anti join shuffles by key (adaptive execution splits skew).
+    """
+    keys = parent.select(F.col(parent_key).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
+    return (child.where(F.col(child_key).isNotNull())
+            .join(keys, F.col(child_key) == F.col("_parent_key"), "left_anti"))
+
+
+def quarantine(raw: DataFrame, listing: DataFrame, min_pct: float = MIN_COMPLETE_PCT) -> DataFrame:
+    """Every line the weekly load does not store, as its original text, with the reason.
+
+    'unlisted_file' when its file is not listed, else 'file_rejected' for any
+    line of a rejected file, else 'incomplete'.
+    """
+    from salesmart.sources.extracts import parse_lines
+
+    typed = parse_lines(raw.withColumn("_row", F.struct(*[F.col(c) for c in raw.columns])))
+    counts = file_line_counts(typed)
+    listed = listing.select("file_name", F.lit(True).alias("_listed"))
+    status = (counts.join(listed, "file_name", "left")
+              .select("file_name",
+                      F.when(F.col("_listed").isNull(), F.lit("unlisted_file"))
+                      .when(~passes_gate(F.col("lines"), F.col("complete_lines"), min_pct),
+                            F.lit("file_rejected")).alias("_file_reason")))
+    # One row per file present in the extracts: small, but counted before broadcasting.
+    joined = typed.join(bounded_broadcast(status), "file_name")
+    reason = F.coalesce(F.col("_file_reason"), F.when(~is_complete(), F.lit("incomplete")))
+    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("_row.*", "reason"))
