@@ -103,7 +103,12 @@ def completeness_report(listing: DataFrame, lines: DataFrame, grid: DataFrame,
     ``lines`` and ``complete_lines`` are null when no file is listed and 0 for
     a listed file without lines.
     """
-    counts = file_line_counts(lines)
+    return report_from_counts(listing, file_line_counts(lines), grid, min_pct)
+
+
+def report_from_counts(listing: DataFrame, counts: DataFrame, grid: DataFrame,
+                       min_pct: float = MIN_COMPLETE_PCT) -> DataFrame:
+    """:func:`completeness_report` from per-file counts already computed."""
     files = listing.select(F.col("batch_date").alias("date"), "region", "file_name")
     per_file = files.join(counts, "file_name", "left").select(
         "date", "region", "file_name",
