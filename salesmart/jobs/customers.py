@@ -16,6 +16,7 @@ from salesmart.operators import customers as ops
 from salesmart.operators.customers import (address_check, adult_filter, combine_counts,
                                            distribution, name_sex_check, order_counts,
                                            running_total)
+from salesmart.operators.enrich import fill_missing
 from salesmart.operators.quality import gated_rollup, listing_size
 from salesmart.sources.extracts import read_lines, read_listing
 from salesmart.sources.lookups import city_lookup, goods_lookup
@@ -299,3 +300,10 @@ SELECT g.customer_id, g.region AS line_region, e.expected_region, count(*) AS li
 FROM gated g JOIN expected e ON e.id = g.customer_id
 WHERE g.region <> e.expected_region
 GROUP BY g.customer_id, g.region, e.expected_region"""
+
+
+def fill_missing_customer_attributes(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """Every customer with each missing attribute filled consistently from the lookups."""
+    return fill_missing(_customers(spark, root), read_table(spark, root, "name_parts"),
+                        city_lookup(read_table(spark, root, "cities")),
+                        read_table(spark, root, "addresses"), seed)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import batch_date_of, covered_end, covered_start
+from salesmart.operators.batches import clip_periods, lateness
 from salesmart.functions.codes import SALES_REGIONS
 from salesmart.functions.parsing import parse_int, parse_long, parse_money, parse_timestamp
 from salesmart.jobs.lines_sql import ACCEPTED_FILES_CTE, GATED_LINES_CTE, PARSED_LINES_CTE
@@ -251,3 +252,36 @@ SELECT file_name, customer_id, count(*) AS lines
 FROM parsed
 WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM shop_customers WHERE id IS NOT NULL)
 GROUP BY file_name, customer_id"""
+
+
+ANALYSIS_START, ANALYSIS_END = "2023-09-01", "2024-09-01"
+
+
+def clip_batches_to_period(spark: SparkSession, root: str, start: str = ANALYSIS_START,
+                           end: str = ANALYSIS_END) -> DataFrame:
+    """Each batch's covered week, trimmed to the analysis period; batches outside dropped."""
+    batches = read_listing(spark, root).select(F.col("batch_date").alias("date")).distinct()
+    return clip_periods(batches, start, end)
+
+
+CLIP_BATCHES_TO_PERIOD_SQL = """
+WITH b AS (SELECT DISTINCT batch_date AS date FROM extract_files),
+w AS (SELECT date, date - 8 AS week_start, date - 1 AS week_end FROM b)
+SELECT date, week_start, week_end,
+       greatest(week_start, DATE '2023-09-01') AS clipped_start,
+       least(week_end, DATE '2024-09-01') AS clipped_end
+FROM w WHERE week_start < DATE '2024-09-01' AND week_end > DATE '2023-09-01'"""
+
+
+def late_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """How many hours after its batch date's midnight each file landed, and whether it was late."""
+    files = lateness(read_listing(spark, root))
+    return files.select("file_name", "region", F.col("batch_date").alias("date"), "landed_at",
+                        "delay_hours", "late")
+
+
+LATE_FILE_ARRIVALS_SQL = """
+SELECT file_name, region, batch_date AS date, landed_at,
+       epoch_us(landed_at - batch_date::TIMESTAMP) / 3600000000.0 AS delay_hours,
+       landed_at >= (batch_date + 1)::TIMESTAMP AS late
+FROM extract_files"""

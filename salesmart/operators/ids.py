@@ -1,4 +1,10 @@
-"""Consecutive surrogate keys in a stated order, without a single-partition window."""
+"""Ordered numbering and running sums without a single-partition window.
+
+A global ``row_number()`` or running ``sum()`` in Spark needs one task for the
+whole table.  Here rows are range-partitioned on the sort key (sampling
+balances the ranges, so a hot leading value spreads over tasks), numbered or
+summed within each range, and shifted by the totals of the ranges before it.
+"""
 
 from __future__ import annotations
 
@@ -10,33 +16,42 @@ from pyspark.sql import functions as F
 from salesmart.session import cut_lineage
 
 
-def assign_ids(df: DataFrame, order_cols: Sequence[str | Column], start_after: int | Column = 0,
-               id_col: str = "id", partitions: int | None = None) -> DataFrame:
-    """Number rows ``start_after + 1, start_after + 2, ...`` in ``order_cols`` order.
+def ordered_running_sum(df: DataFrame, order_cols: Sequence[str | Column], value: Column,
+                        out_col: str, start: int | Column = 0, partitions: int | None = None) -> DataFrame:
+    """Add ``out_col = start + sum(value)`` over all rows up to and including each row.
 
-    Rows are range-partitioned on the sort key (sampling balances the
-    ranges, so a hot leading value is split across tasks) and sorted within
-    each range.  The ranged rows are checkpointed to fix their layout; then
-    each range's row count (one small row per range) gives its offset, and a
-    row's id is its range offset plus its position in the range.  Rows still
-    tied on ``order_cols`` are identical or interchangeable.
+    The range-partitioned rows are checkpointed so that the per-range totals
+    and the rows they shift come from the same layout.  Rows tied on
+    ``order_cols`` are summed in an arbitrary but fixed order.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
+    within = (Window.partitionBy("_range").orderBy(*cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranged = (df.withColumn("_value", value).repartitionByRange(n, *cols)
+              .withColumn("_range", F.spark_partition_id())
+              .withColumn("_local", F.sum("_value").over(within)))
     ranged = cut_lineage(ranged)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"),
-                                        F.min("_pos").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    base = F.lit(start_after) if isinstance(start_after, int) else start_after
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range: bounded by the partition count.
-    return (ranged.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
-            .withColumn(id_col, (base + F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1).cast("bigint"))
-            .drop("_part", "_pos", "_offset", "_first"))
+    offsets = (ranged.groupBy("_range").agg(F.sum("_value").alias("_total"))
+               .withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))))
+    base = F.lit(start) if isinstance(start, int) else start
+    return (ranged.join(F.broadcast(offsets.select("_range", "_offset")), "_range")
+            .withColumn(out_col, base + F.col("_offset") + F.col("_local"))
+            .drop("_range", "_value", "_local", "_offset"))
+
+
+def assign_ids(df: DataFrame, order_cols: Sequence[str | Column], start_after: int | Column = 0,
+               id_col: str = "id", partitions: int | None = None) -> DataFrame:
+    """Number rows ``start_after + 1, start_after + 2, ...`` in ``order_cols`` order.
+
+    Rows still tied on ``order_cols`` get consecutive ids in arbitrary order;
+    make the order total, or tie only identical rows.
+    """
+    out = ordered_running_sum(df, order_cols, F.lit(1).cast("bigint"), id_col, start_after, partitions)
+    return out.withColumn(id_col, F.col(id_col).cast("bigint"))
 
 
 def max_id(df: DataFrame, id_col: str = "id") -> int:

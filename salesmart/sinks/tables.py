@@ -120,7 +120,8 @@ class PartitionedTable:
             nonempty = [r[0] for r in df.select(self.partition_col).distinct().collect()]
         present = {_norm(p) for p in nonempty} & wanted
         if present:
-            with dynamic_overwrite(self.spark):
+            # The frame may belong to another session (a streaming micro-batch).
+            with dynamic_overwrite(self.spark), dynamic_overwrite(df.sparkSession):
                 self._ordered(df).write.insertInto(self.name, overwrite=True)
         for value in sorted(wanted - present, key=lambda v: (v is None, str(v))):
             self.clear_partition(value)
