@@ -38,9 +38,22 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when the scan yields fewer splits than cores.
+
+    A large table arrives in many more splits than the cluster has cores and
+    is left as it is.  A table stored as a few big files (one row group
+    cannot be split) would otherwise be parsed by a handful of tasks; a
+    round-robin repartition lets every core parse and pre-aggregate.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    return df.repartition(cores) if splits < cores else df
+
+
 def read_raw_lines(spark: SparkSession, root: str, table: str = "order_extracts") -> DataFrame:
     """All delivered lines as text, one row per line, repeats kept."""
-    return read_table(spark, root, table).select(*schemas.RAW_LINE.fieldNames())
+    return spread_small_scan(read_table(spark, root, table).select(*schemas.RAW_LINE.fieldNames()))
 
 
 def read_lines(spark: SparkSession, root: str, table: str = "order_extracts") -> DataFrame:
