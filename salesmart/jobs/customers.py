@@ -19,6 +19,7 @@ from salesmart.operators.customers import (address_check, adult_filter, combine_
 from salesmart.operators.enrich import fill_missing
 from salesmart.operators.quality import gated_rollup, listing_size
 from salesmart.sources.extracts import read_lines, read_listing
+from salesmart.sources.jdbc import one_day
 from salesmart.sources.lookups import city_lookup, goods_lookup
 from salesmart.sources.tables import read_table
 
@@ -239,10 +240,7 @@ HAVING count(*) > 1"""
 
 def read_orders_for_date(spark: SparkSession, root: str, day: str = "2024-01-15") -> DataFrame:
     """Stored orders with sale_time on ``day`` (half-open day, pushed to the scan)."""
-    start = F.to_date(F.lit(day)).cast("timestamp_ntz")
-    end = F.date_add(F.to_date(F.lit(day)), 1).cast("timestamp_ntz")
-    return read_table(spark, root, "store_orders").where(
-        (F.col("sale_time") >= start) & (F.col("sale_time") < end))
+    return one_day(read_table(spark, root, "store_orders"), "sale_time", day)
 
 
 READ_ORDERS_FOR_DATE_SQL = """

@@ -176,15 +176,23 @@ def gated_rollup(lines: DataFrame, listing: DataFrame, keys: Sequence[str | Colu
 
 
 def conform_report(lines: DataFrame, numeric: Sequence[tuple[str, Column]],
-                   text_limits: dict[str, int]) -> DataFrame:
+                   text_limits: dict[str, int],
+                   narrow: dict[str, tuple[Column, str]] | None = None) -> DataFrame:
     """Values that do not fit their target column, with how many lines hold them.
 
     ``numeric`` pairs a raw text column with its parse expression: a
     non-null value that parses to null is 'unparsable'.  ``text_limits``
     gives maximum lengths in code points: longer values are 'too_long'.
     Empty (null) fields are missing values and are not reported.
+    ``narrow`` maps a raw column to (its parsed value, a narrower SQL type):
+    a parsed value that the narrower type cannot hold is 'out_of_range'.
     """
     checks = []
+    for name, (parsed, narrow_type) in (narrow or {}).items():
+        raw = F.col(name)
+        checks.append(F.struct(F.lit(name).alias("column_name"), raw.alias("raw_value"),
+                               F.when(parsed.isNotNull() & parsed.try_cast(narrow_type).isNull(),
+                                      F.lit("out_of_range")).alias("problem")))
     for name, parsed in numeric:
         raw = F.col(name)
         checks.append(F.struct(F.lit(name).alias("column_name"), raw.alias("raw_value"),

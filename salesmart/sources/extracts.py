@@ -119,3 +119,29 @@ def list_csv_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataF
     return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
             .option("recursiveFileLookup", "true").load(root)
             .select(F.col("path"), F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name")))
+
+
+def read_csv_batch(spark: SparkSession, root: str, ds: str, regions: Iterable[str]) -> DataFrame:
+    """Lines of the flat regional files ``{region}_{year}_{ISO week}.csv`` of batch ``ds``.
+
+    The folder is listed once; regions without a file are skipped and the
+    others still load.  Lines carry ``date = ds``.
+    """
+    import datetime as dt
+    day = dt.date.fromisoformat(ds)
+    label = f"{day.year}_{day.isocalendar()[1]}"
+    wanted = {f"{r}_{label}.csv" for r in regions}
+    present = [r.path for r in list_csv_files(spark, root).where(F.col("file_name").isin(sorted(wanted)))
+               .select("path").collect()]
+    if not present:
+        return parse_lines(spark.createDataFrame([], schemas.RAW_LINE)).withColumn("date", F.to_date(F.lit(ds)))
+    return parse_lines(read_csv_extracts(spark, present)).withColumn("date", F.to_date(F.lit(ds)))
+
+
+def combine_batches(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union regional loads by column name, keeping repeated lines."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -108,3 +108,24 @@ def test_conform_reports_unparsable_and_too_long(spark):
     got = {(r.column_name, r.problem) for r in extracts.conform_extract_values(spark, root).collect()}
     assert got == {("customer_id", "unparsable"), ("quantity", "unparsable"), ("sale_amount", "unparsable"),
                    ("sale_time", "unparsable"), ("product_id", "too_long"), ("region", "too_long")}
+
+
+def test_conform_reports_values_too_wide_for_a_narrow_type(spark):
+    from salesmart.functions.parsing import parse_int
+    from salesmart.operators.quality import conform_report
+    df = spark.createDataFrame([("40000",), ("15",), (None,)], "quantity string")
+    got = conform_report(df, [], {}, {"quantity": (parse_int("quantity"), "smallint")}).collect()
+    assert [(r.raw_value, r.problem, r.lines) for r in got] == [("40000", "out_of_range", 1)]
+
+
+def test_csv_batch_skips_missing_regions(spark, tmp_path):
+    from salesmart.sources.extracts import read_csv_batch
+    # Made-up regional extract in the delivered CSV layout.
+    (tmp_path / "North_2023_37.csv").write_text(
+        "customer_id,product_id,quantity,sale_amount,region,sale_time\n"
+        "1,00123,2,199.8,North,2023-09-04 00:00:00\n", encoding="utf-8")
+    (tmp_path / "West_2023_37.csv").write_text(
+        "customer_id,product_id,quantity,sale_amount,region,sale_time\n", encoding="utf-8")
+    got = read_csv_batch(spark, str(tmp_path), "2023-09-12", ["North", "South", "West"]).collect()
+    assert len(got) == 1 and got[0].product_id == "00123" and got[0].file_name == "North_2023_37.csv"
+    assert got[0].date == d("2023-09-12")
