@@ -76,8 +76,8 @@ class _Stopped(Exception):
     pass
 
 
-def resume_interrupted_backfill(spark: SparkSession, root: str, chunk_weeks: int = 4,
-                                stop_in_chunk: int = 3) -> DataFrame:
+def resume_interrupted_backfill(spark: SparkSession, root: str, chunk_weeks: int = 9,
+                                stop_in_chunk: int = 2) -> DataFrame:
     """A backfill stopped part-way (orders of one chunk written, nothing else) and restarted.
 
     The restart skips the chunks that finished and redoes the interrupted
@@ -129,10 +129,11 @@ def customer_erasure_rebuild(spark: SparkSession, root: str, start: str = "2024-
     """
     wh = new_warehouse(spark, "erasure")
     wh.load_batches(read_raw_lines(spark, root), read_listing(spark, root), batch_dates(), publish=False)
-    customers = spark.read.parquet(f"{root.rstrip('/')}/shop_customers.parquet")
-    chosen = customers.where((F.col("registered_at") >= F.lit(start).cast("timestamp_ntz"))
-                             & (F.col("registered_at") < F.lit(end).cast("timestamp_ntz")))
-    dates = wh.erase_customers(chosen.select(F.col("id").alias("customer_id")))
+    customers = _customers_table(spark, root, wh)
+    reg = F.col("registered_at")
+    chosen = customers.read().where((reg >= F.lit(start).cast("timestamp_ntz"))
+                                    & (reg < F.lit(end).cast("timestamp_ntz")))
+    dates = wh.erase_customers(chosen.select(F.col("id").alias("customer_id")), customers)
     return wh.aggregates(dates)
 
 

@@ -29,6 +29,7 @@ from salesmart.operators.aggregates import AGG_KEYS, aggregate_sales
 from salesmart.operators.ids import assign_ids, max_id
 from salesmart.operators.quality import (ACCEPTED, MIN_COMPLETE_PCT, drop_incomplete,
                                          file_line_counts, report_from_counts)
+from salesmart.plans.maintenance import rewrite_partitions
 from salesmart.session import bounded_broadcast, cut_lineage
 from salesmart.sinks.tables import PartitionedTable
 from salesmart.sources.extracts import parse_lines
@@ -54,6 +55,9 @@ ORDER_ID_ORDER = ("date", "region", "sale_time", "customer_id", "product_id", "q
 
 StepHook = Callable[[str, list], None]
 
+# Up to this many file names are pushed into the scan as a literal filter.
+MAX_PUSHED_FILES = 2_000
+
 
 def _dates(values: Sequence) -> list[dt.date]:
     return sorted({v if isinstance(v, dt.date) else dt.date.fromisoformat(str(v)) for v in values})
@@ -109,10 +113,18 @@ class SalesWarehouse:
                     regions: Sequence[str], publish: bool, on_step: StepHook | None) -> None:
         spark = self.spark
         hook = on_step or (lambda step, ds: None)
-        chunk_listing = cut_lineage(listing.where(F.col("batch_date").isin(dates)))
-        n_files = chunk_listing.count()
-        names = bounded_broadcast(chunk_listing.select("file_name"), known_rows=n_files)
-        lines = parse_lines(raw.join(names, "file_name", "left_semi"))
+        chunk_listing = listing.where(F.col("batch_date").isin(dates))
+        names = [r.file_name for r in chunk_listing.select("file_name").distinct()
+                 .limit(MAX_PUSHED_FILES + 1).collect()]
+        n_files = len(names)
+        if n_files <= MAX_PUSHED_FILES:
+            # A literal list reaches the Parquet scan, where statistics skip other files' row groups.
+            chunk_raw = raw.where(F.col("file_name").isin(names))
+        else:
+            n_files = chunk_listing.count()
+            chunk_raw = raw.join(bounded_broadcast(chunk_listing.select("file_name"), known_rows=n_files),
+                                 "file_name", "left_semi")
+        lines = parse_lines(chunk_raw)
 
         counts = file_line_counts(lines)
         grid = spark.createDataFrame([(d,) for d in dates], "date date").crossJoin(
@@ -175,15 +187,26 @@ class SalesWarehouse:
 
     # -- deletes ---------------------------------------------------------------
 
-    def erase_customers(self, customer_ids: DataFrame) -> list[dt.date]:
-        """Remove the given customers' orders and rebuild the aggregates of every date they touched.
+    def erase_customers(self, customer_ids: DataFrame, customers: PartitionedTable | None = None,
+                        customer_key: str = "id") -> list[dt.date]:
+        """Remove the given customers, their orders, and rebuild every date their orders touched.
 
-        ``customer_ids`` has one column ``customer_id``.  Only the touched
-        date partitions are rewritten, from a staged copy.  Returns the
-        affected dates.
+        ``customer_ids`` has one column ``customer_id``.  When a
+        ``customers`` table is given, those customers are deleted from it
+        too.  Only touched partitions are rewritten, each from a staged copy.
+        Gate decisions are not revisited.  Returns the affected dates.
         """
         ids = customer_ids.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+        ids = self.orders.stage(ids, "erased-ids")
         n_ids = ids.count()
+        if customers is not None and n_ids:
+            keyed = ids.withColumnRenamed("customer_id", customer_key)
+            parts = [r[0] for r in customers.read().join(bounded_broadcast(keyed, known_rows=n_ids),
+                                                         customer_key, "left_semi")
+                     .select(customers.partition_col).distinct().collect()]
+            rewrite_partitions(customers, parts,
+                               lambda rows: rows.join(bounded_broadcast(keyed, known_rows=n_ids),
+                                                      customer_key, "left_anti"), "erase-customers")
         orders = self.orders.read()
         touched = (orders.select("date", "customer_id")
                    .join(bounded_broadcast(ids, known_rows=n_ids), "customer_id", "left_semi")

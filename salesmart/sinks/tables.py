@@ -85,6 +85,9 @@ class PartitionedTable:
         out = df.select(*[F.col(c).cast(self.schema[c].dataType).alias(c) for c in cols])
         if self.sort_cols:
             out = out.repartitionByRange(*self.sort_cols).sortWithinPartitions(*self.sort_cols)
+        elif self.partition_col:
+            # Few files per partition; adaptive execution still splits a hot partition.
+            out = out.hint("rebalance", self.partition_col)
         return out
 
     def append(self, df: DataFrame) -> None:

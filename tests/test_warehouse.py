@@ -125,8 +125,12 @@ def test_erasure_rebuilds_only_touched_dates(spark):
     wh = new_warehouse(spark, "test-erase")
     wh.load_batches(read_raw_lines(spark, root), read_listing(spark, root), [DS1, DS2], publish=False)
     before = {r.date: r for r in wh.aggregates([DS2]).collect()}
-    dates = wh.erase_customers(spark.createDataFrame([(2,)], "customer_id bigint"))
+    people = PartitionedTable(spark, f"{wh.database}.people", f"{wh.location}/people",
+                              spark.createDataFrame([], "id bigint, part int").schema, partition_col="part").create()
+    people.append(spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "id bigint, part int"))
+    dates = wh.erase_customers(spark.createDataFrame([(2,)], "customer_id bigint"), people)
     assert dates == [d(DS1)]
+    assert sorted(r.id for r in people.read().collect()) == [1, 3]
     got = {(r.date, r.product_id): r.quantity for r in wh.aggregates().collect()}
     assert got[(d(DS1), "00123")] == 2
     assert {r.date: r for r in wh.aggregates([DS2]).collect()} == before
