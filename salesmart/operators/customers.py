@@ -73,12 +73,12 @@ def name_sex_check(customers: DataFrame, name_parts: DataFrame,
         F.struct(F.lit(kind).alias("kind"), F.col(col).alias("name")) for col, kind in parts
     ]))).where(F.col("name").isNotNull())
     lookup = name_parts.select("kind", "name", "sex").distinct()
+    # An unknown part matches no lookup row and keeps one row with a null sex;
+    # a known part yields one row per sex it is listed with.
     matched = exploded.join(lookup, ["kind", "name"], "left")
-    per_part = matched.groupBy("id", "kind", "name").agg(
-        F.count("sex").alias("_found"), F.collect_set("sex").alias("_sexes"))
-    return per_part.groupBy("id").agg(
-        F.count_if(F.col("_found") == 0).cast("int").alias("unknown_parts"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_sexes")))).cast("int").alias("sexes"))
+    return matched.groupBy("id").agg(
+        F.count_if(F.col("sex").isNull()).cast("int").alias("unknown_parts"),
+        F.countDistinct("sex").cast("int").alias("sexes"))
 
 
 def address_check(customers: DataFrame, cities: DataFrame, addresses: DataFrame) -> DataFrame:

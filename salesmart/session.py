@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Largest row count we broadcast after an explicit count.  A side above it is
 # joined by shuffle, where adaptive execution may still switch strategy.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def build_session(master: str | None = None, app_name: str = "salesmart",
