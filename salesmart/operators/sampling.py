@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.draws import uniform01, uniform_index
-from salesmart.operators.ids import ordered_running_sum
+from salesmart.operators.ids import assign_ids, ordered_running_sum
 from salesmart.session import bounded_broadcast, cut_lineage
 
 
@@ -77,16 +77,32 @@ def assign_weighted(df: DataFrame, key_cols: Sequence[str], dim: DataFrame, weig
             .drop("_bin", "_k", "lo", "hi"))
 
 
+# Lookups up to this many rows are numbered with a per-group window.
+WINDOW_INDEX_MAX_ROWS = 1_000_000
+
+
 def index_within_groups(dim: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                        index_col: str = "_idx", size_col: str = "_size") -> DataFrame:
+                        index_col: str = "_idx", size_col: str = "_size",
+                        rows: int | None = None) -> DataFrame:
     """Number a dimension's rows 0..m-1 within each group and add the group size m.
 
-    Meant for lookup tables (names, addresses), whose groups are small.
+    Small lookups (``rows`` known and at most ``WINDOW_INDEX_MAX_ROWS``) use a
+    per-group window.  Larger ones are numbered globally in (group, order)
+    order by range partitioning, so a very large group is spread over many
+    tasks, and each row's index is its number minus its group's first.
+    Rows with a null group key get no index.
     """
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    whole = Window.partitionBy(*group_cols)
-    return (dim.withColumn(index_col, F.row_number().over(w) - 1)
-            .withColumn(size_col, F.count(F.lit(1)).over(whole)))
+    if rows is not None and rows <= WINDOW_INDEX_MAX_ROWS:
+        w = Window.partitionBy(*group_cols).orderBy(*order_cols)
+        whole = Window.partitionBy(*group_cols)
+        return (dim.withColumn(index_col, F.row_number().over(w) - 1)
+                .withColumn(size_col, F.count(F.lit(1)).over(whole)))
+    numbered = assign_ids(dim, [*group_cols, *order_cols], 0, id_col="_n")
+    bounds = numbered.groupBy(*group_cols).agg(F.min("_n").alias("_first"),
+                                               F.count(F.lit(1)).alias(size_col))
+    return (numbered.join(bounds, list(group_cols))
+            .withColumn(index_col, F.col("_n") - F.col("_first"))
+            .drop("_n", "_first"))
 
 
 def assign_uniform(df: DataFrame, key_cols: Sequence[str], dim: DataFrame, on: Sequence[str],
@@ -100,8 +116,8 @@ def assign_uniform(df: DataFrame, key_cols: Sequence[str], dim: DataFrame, on: S
     The indexed dimension is broadcast when counted small.
     """
     how = "left" if keep_unmatched else "inner"
-    indexed = index_within_groups(dim.select(*on, *value_cols), on, [*value_cols])
     rows = dim_rows if dim_rows is not None else dim.count()
+    indexed = index_within_groups(dim.select(*on, *value_cols), on, [*value_cols], rows=rows)
     indexed = bounded_broadcast(indexed, known_rows=rows)
     sizes = indexed.select(*on, "_size").distinct()
     with_size = df.join(bounded_broadcast(sizes, known_rows=rows), list(on), how)

@@ -79,3 +79,13 @@ def test_two_stage_top_k_equals_single_ranking(spark):
     hot = sorted(rows[:3000], key=lambda r: (-r[2], r[1]))[:5]
     assert sorted((r.rank, r.i) for r in got if r.g == "hot") == [(k + 1, h[1]) for k, h in enumerate(hot)]
     assert len([r for r in got if r.g == "cold"]) == 3
+
+
+def test_large_lookup_indexing_matches_the_window(spark):
+    from salesmart.operators.sampling import index_within_groups
+    dim = spark.createDataFrame([("X" if i % 10 else "Y", f"v{i:04d}") for i in range(500)] + [(None, "z")],
+                                "g string, v string")
+    small = {(r.g, r.v): (r._idx, r._size) for r in index_within_groups(dim, ["g"], ["v"], rows=10).collect()
+             if r.g is not None}
+    large = {(r.g, r.v): (r._idx, r._size) for r in index_within_groups(dim, ["g"], ["v"]).collect()}
+    assert small == large and len(large) == 500
