@@ -15,14 +15,14 @@ from salesmart.functions.calendar import batch_date_of, covered_end, covered_sta
 from salesmart.operators.batches import clip_periods, lateness
 from salesmart.functions.codes import SALES_REGIONS
 from salesmart.functions.parsing import parse_int, parse_long, parse_money, parse_timestamp
-from salesmart.jobs.lines_sql import ACCEPTED_FILES_CTE, GATED_LINES_CTE, PARSED_LINES_CTE
+from salesmart.jobs.lines_sql import GATED_LINES_CTE, PARSED_LINES_CTE
 from salesmart.operators.quality import (conform_report, completeness_report, deduplicate,
                                          drop_incomplete, duplicate_counts, expected_grid,
                                          gated_rollup, listing_size, orphans, over_complete,
                                          quality_gate)
 from salesmart.schemas import ORDER_TEXT_LIMITS, SALES_LINE
 from salesmart.session import bounded_broadcast
-from salesmart.sources.extracts import (parse_lines, read_batch_lines, read_lines, read_listing,
+from salesmart.sources.extracts import (read_batch_lines, read_lines, read_listing,
                                         read_raw_lines)
 from salesmart.sources.tables import read_table
 
