@@ -285,3 +285,37 @@ SELECT file_name, region, batch_date AS date, landed_at,
        epoch_us(landed_at - batch_date::TIMESTAMP) / 3600000000.0 AS delay_hours,
        landed_at >= (batch_date + 1)::TIMESTAMP AS late
 FROM extract_files"""
+
+
+def batch_load_outcomes(spark: SparkSession, root: str, first_ds: str = FIRST_BATCH,
+                        last_ds: str = LAST_BATCH) -> DataFrame:
+    """Per expected batch date: how many regional files were accepted, rejected, empty or missing.
+
+    Also the lines loaded (complete lines of accepted files) and the lines
+    set aside (every other line of a listed file), the figures to check
+    after each scheduled run.
+    """
+    report = batch_completeness_report(spark, root, first_ds, last_ds)
+    status = F.col("status")
+    loaded = F.when(status == "accepted", F.col("complete_lines")).otherwise(F.lit(0))
+    return report.groupBy("date").agg(
+        F.count_if(status == "accepted").alias("accepted_files"),
+        F.count_if(status == "rejected").alias("rejected_files"),
+        F.count_if(status == "empty").alias("empty_files"),
+        F.count_if(status == "missing").alias("missing_files"),
+        F.sum(loaded).cast("bigint").alias("loaded_lines"),
+        F.sum(F.coalesce(F.col("lines"), F.lit(0)) - loaded).cast("bigint").alias("set_aside_lines"))
+
+
+BATCH_LOAD_OUTCOMES_SQL = """
+WITH report AS (""" + BATCH_COMPLETENESS_REPORT_SQL + """
+)
+SELECT date,
+       count(*) FILTER (WHERE status = 'accepted') AS accepted_files,
+       count(*) FILTER (WHERE status = 'rejected') AS rejected_files,
+       count(*) FILTER (WHERE status = 'empty') AS empty_files,
+       count(*) FILTER (WHERE status = 'missing') AS missing_files,
+       sum(CASE WHEN status = 'accepted' THEN complete_lines ELSE 0 END)::BIGINT AS loaded_lines,
+       sum(coalesce(lines, 0) - CASE WHEN status = 'accepted' THEN complete_lines ELSE 0 END)::BIGINT
+         AS set_aside_lines
+FROM report GROUP BY date"""

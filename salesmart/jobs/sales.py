@@ -285,3 +285,32 @@ def repeatable_line_sample(spark: SparkSession, root: str, seed: int = 7,
     lines, listing, rows = _gated_inputs(spark, root)
     gated = quality_gate(lines, listing, listing_rows=rows)
     return sample_rows(gated, seed, fraction, SALES_LINE.fieldNames())
+
+
+def weekly_region_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch week and region: sales, units, revenue, average sale and distinct products.
+
+    The dashboard view of a week's load.  Lines are rolled up from the
+    file-grain pre-aggregate per (region, product), so products are counted
+    exactly without a distinct over the lines.
+    """
+    lines, listing, rows = _gated_inputs(spark, root)
+    fine = gated_rollup(lines, listing, ["region", "product_id"],
+                        {"quantity": F.sum(over_complete(F.col("quantity"))),
+                         "sale_amount": F.sum(over_complete(F.col("sale_amount")))}, listing_rows=rows)
+    per_product = fine.groupBy("date", "region", "product_id").agg(
+        F.sum("complete_lines").alias("n"), F.sum("quantity").alias("q"), F.sum("sale_amount").alias("a"))
+    out = per_product.groupBy("date", "region").agg(
+        F.sum("n").alias("sales"), F.sum("q").alias("quantity"), F.sum("a").alias("revenue"),
+        F.count(F.lit(1)).alias("products"))
+    return out.select("date", "region", F.col("sales").cast("bigint"), F.col("quantity").cast("bigint"),
+                      F.col("revenue").cast(MONEY_SUM),
+                      (F.col("revenue").cast("double") / F.col("sales")).alias("average_sale"),
+                      F.col("products").cast("bigint"))
+
+
+WEEKLY_REGION_SUMMARY_SQL = "WITH " + GATED_LINES_CTE + """
+SELECT date, region, count(*) AS sales, sum(quantity)::BIGINT AS quantity,
+       sum(sale_amount)::DECIMAL(28,2) AS revenue, sum(sale_amount)::DOUBLE / count(*) AS average_sale,
+       count(DISTINCT product_id) AS products
+FROM gated GROUP BY date, region"""
