@@ -64,8 +64,8 @@ def remaining_to_target(spark: SparkSession, root: str, order_target: int = ORDE
     """Orders and customers still missing to reach the targets, floored at zero."""
     stored = read_table(spark, root, "store_orders").agg(F.count(F.lit(1)).alias("n"))
     loaded = _loaded_counts(spark, root).agg(F.coalesce(F.sum("orders_count"), F.lit(0)).alias("n"))
+    orders_now = stored.unionByName(loaded).agg(F.sum("n").alias("n"))
     customers = _customers(spark, root).agg(F.count(F.lit(1)).alias("n"))
-    orders_now = stored.crossJoin(loaded.withColumnRenamed("n", "m")).select((F.col("n") + F.col("m")).alias("n"))
     rows = (orders_now.select(F.lit("orders").alias("measure"), F.lit(order_target).cast("bigint").alias("target"),
                               F.col("n").cast("bigint").alias("current"))
             .unionByName(customers.select(F.lit("customers").alias("measure"),

@@ -91,10 +91,9 @@ def quality_gate(lines: DataFrame, listing: DataFrame, min_pct: float = MIN_COMP
 
 def expected_grid(spark, first_ds: str, last_ds: str, regions: Sequence[str]) -> DataFrame:
     """Every (date, region) pair for weekly batch dates first_ds..last_ds."""
-    dates = spark.range(1).select(F.explode(F.sequence(
-        F.to_date(F.lit(first_ds)), F.to_date(F.lit(last_ds)), F.expr("INTERVAL 7 DAYS"))).alias("date"))
-    regs = spark.createDataFrame([(r,) for r in regions], "region string")
-    return dates.crossJoin(F.broadcast(regs))
+    dates = F.sequence(F.to_date(F.lit(first_ds)), F.to_date(F.lit(last_ds)), F.expr("INTERVAL 7 DAYS"))
+    return (spark.range(1).select(F.explode(dates).alias("date"))
+            .select("date", F.explode(F.array(*[F.lit(r) for r in regions])).alias("region")))
 
 
 def completeness_report(listing: DataFrame, lines: DataFrame, grid: DataFrame,

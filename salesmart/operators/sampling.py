@@ -34,9 +34,9 @@ def cumulative_weights(df: DataFrame, weight_col: str, order_cols: Sequence[str]
     each row is chosen with probability weight / total.
     """
     summed = ordered_running_sum(df, order_cols, F.col(weight_col).cast("bigint"), "hi")
-    total = df.agg(F.sum(F.col(weight_col).cast("bigint")).alias("total"))
+    total = df.agg(F.sum(F.col(weight_col).cast("bigint"))).first()[0] or 0
     return (summed.withColumn("lo", F.col("hi") - F.col(weight_col).cast("bigint"))
-            .crossJoin(F.broadcast(total)))
+            .withColumn("total", F.lit(total).cast("bigint")))
 
 
 def weight_bins(ranges: DataFrame, total: int, bins: int) -> tuple[DataFrame, int]:

@@ -127,8 +127,7 @@ class SalesWarehouse:
         lines = parse_lines(chunk_raw)
 
         counts = file_line_counts(lines)
-        grid = spark.createDataFrame([(d,) for d in dates], "date date").crossJoin(
-            F.broadcast(spark.createDataFrame([(r,) for r in regions], "region string")))
+        grid = spark.createDataFrame([(d, r) for d in dates for r in regions], "date date, region string")
         report = cut_lineage(report_from_counts(chunk_listing, counts, grid, min_pct))
         # One report row per expected or listed file of the chunk: a bounded size.
         report_rows = n_files + len(dates) * len(regions)
