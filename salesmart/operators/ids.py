@@ -47,11 +47,27 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str | Column], start_after: i
                id_col: str = "id", partitions: int | None = None) -> DataFrame:
     """Number rows ``start_after + 1, start_after + 2, ...`` in ``order_cols`` order.
 
-    Rows still tied on ``order_cols`` get consecutive ids in arbitrary order;
-    make the order total, or tie only identical rows.
+    Each range is sorted within its task and a row's position in its range
+    comes from ``monotonically_increasing_id`` (consecutive within a task),
+    so numbering needs only the one range shuffle.  Rows still tied on
+    ``order_cols`` get consecutive ids in arbitrary order; make the order
+    total, or tie only identical rows.
     """
-    out = ordered_running_sum(df, order_cols, F.lit(1).cast("bigint"), id_col, start_after, partitions)
-    return out.withColumn(id_col, F.col(id_col).cast("bigint"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+              .withColumn("_range", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    ranged = cut_lineage(ranged)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: bounded by the partition count.
+    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    base = F.lit(start_after) if isinstance(start_after, int) else start_after
+    return (ranged.join(F.broadcast(offsets.select("_range", "_offset", "_first")), "_range")
+            .withColumn(id_col, (base + F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
+            .drop("_range", "_pos", "_offset", "_first"))
 
 
 def max_id(df: DataFrame, id_col: str = "id") -> int:
