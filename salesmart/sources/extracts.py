@@ -43,12 +43,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
     A large table arrives in many more splits than the cluster has cores and
     is left as it is.  A table stored as a few big files (one row group
-    cannot be split) would otherwise be parsed by a handful of tasks; a
-    round-robin repartition lets every core parse and pre-aggregate.
+    cannot be split) would otherwise be parsed by a handful of tasks.  Rows
+    are hashed on all their columns: deterministic on retry without the sort
+    a round-robin repartition needs, and identical lines stay together.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores, *[F.col(c) for c in df.columns]) if splits < cores else df
 
 
 def read_raw_lines(spark: SparkSession, root: str, table: str = "order_extracts") -> DataFrame:
