@@ -16,6 +16,14 @@ from pyspark.sql import functions as F
 from salesmart.session import cut_lineage
 
 
+def _ranges(df: DataFrame, cols: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partition on ``cols``; without a count, adaptive execution sizes the ranges.
+
+    Coalescing only merges neighbouring ranges, so range order is kept.
+    """
+    return df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+
+
 def ordered_running_sum(df: DataFrame, order_cols: Sequence[str | Column], value: Column,
                         out_col: str, start: int | Column = 0, partitions: int | None = None) -> DataFrame:
     """Add ``out_col = start + sum(value)`` over all rows up to and including each row.
@@ -24,12 +32,10 @@ def ordered_running_sum(df: DataFrame, order_cols: Sequence[str | Column], value
     and the rows they shift come from the same layout.  Rows tied on
     ``order_cols`` are summed in an arbitrary but fixed order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     within = (Window.partitionBy("_range").orderBy(*cols)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ranged = (df.withColumn("_value", value).repartitionByRange(n, *cols)
+    ranged = (_ranges(df.withColumn("_value", value), cols, partitions)
               .withColumn("_range", F.spark_partition_id())
               .withColumn("_local", F.sum("_value").over(within)))
     ranged = cut_lineage(ranged)
@@ -53,10 +59,8 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str | Column], start_after: i
     ``order_cols`` get consecutive ids in arbitrary order; make the order
     total, or tie only identical rows.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    ranged = (_ranges(df, cols, partitions).sortWithinPartitions(*cols)
               .withColumn("_range", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged)
