@@ -93,3 +93,17 @@ def test_orphans_ignore_missing_customer_ids(spark):
     from salesmart.jobs import extracts
     got = [(r.customer_id, r.lines) for r in extracts.orphan_order_lines(spark, root2).collect()]
     assert got == [(99, 1)] and root
+
+
+def test_cap_with_a_customer_holding_a_third_of_all_rows(spark):
+    from salesmart.operators.quota import cap_per_key
+    rows = [(1 if i % 3 == 0 else 2 + i % 50, i, f"p{i % 7}") for i in range(3000)]
+    candidates = spark.createDataFrame(rows, "customer_id bigint, t int, product_id string")
+    allowance = spark.createDataFrame([(1, 17), (2, 3), (3, 0), (4, -2)], "customer_id bigint, remaining bigint")
+    got = cap_per_key(candidates, allowance, "customer_id", [F.col("t").asc(), F.col("product_id").asc()], 20)
+    kept = sorted((r.customer_id, r.t) for r in got.collect())
+    # Brute force: each customer's earliest rows up to its allowance.
+    want = []
+    for cust, n in ((1, 17), (2, 3)):
+        want += sorted((c, t) for c, t, _ in rows if c == cust)[:n]
+    assert kept == sorted(want)
