@@ -134,3 +134,12 @@ def test_erasure_rebuilds_only_touched_dates(spark):
     got = {(r.date, r.product_id): r.quantity for r in wh.aggregates().collect()}
     assert got[(d(DS1), "00123")] == 2
     assert {r.date: r for r in wh.aggregates([DS2]).collect()} == before
+
+
+def test_replacing_partitions_clears_a_null_partition(spark):
+    wh = new_warehouse(spark, "test-null-part")
+    schema = spark.createDataFrame([], "v bigint, date date").schema
+    table = PartitionedTable(spark, f"{wh.database}.n", f"{wh.location}/n", schema).create()
+    table.append(spark.createDataFrame([(1, None), (2, None), (3, d(DS1))], schema))
+    table.replace_partitions(spark.createDataFrame([(4, d(DS1))], schema), [None, d(DS1)], [d(DS1)])
+    assert sorted(r.v for r in table.read().collect()) == [4]
