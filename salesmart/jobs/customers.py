@@ -26,7 +26,7 @@ from salesmart.sources.tables import read_table
 ORDER_TARGET = 1_000_000
 CUSTOMER_TARGET = 142_900
 
-# Province to sales region as DuckDB SQL, for the reference queries.
+# Province to sales region as DuckDB SQL, used by the check queries below.
 SALES_REGION_SQL = """CASE region WHEN 'Нижегородская обл' THEN 'North' WHEN 'Рязанская обл' THEN 'West'
      WHEN 'респ Татарстан' THEN 'South' ELSE 'East' END"""
 
