@@ -31,6 +31,13 @@ from salesmart.sources.tables import read_table
 
 FIRST_BATCH, LAST_BATCH = "2024-03-12", "2024-09-03"
 
+# Quarantined extract lines: the original text and why the line was not stored.
+QUARANTINE_TABLE = T.StructType([*schemas.RAW_LINE.fields, T.StructField("reason", T.StringType())])
+
+# Ids of appended orders increase with batch date and sale time.
+ORDER_ID_ORDER_BY_TIME = ("date", "sale_time", "region", "customer_id", "product_id", "quantity",
+                          "sale_amount", "file_name")
+
 
 def batch_dates(first: str = FIRST_BATCH, last: str = LAST_BATCH) -> list[dt.date]:
     """Weekly batch dates from ``first`` to ``last`` (both Tuesdays)."""
@@ -254,11 +261,6 @@ def quarantine_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
     return table.read().select(*QUARANTINE_TABLE.fieldNames())
 
 
-QUARANTINE_TABLE = T.StructType([*schemas.RAW_LINE.fields, T.StructField("reason", T.StringType())])
-
-# Ids of appended orders increase with batch date and sale time.
-ORDER_ID_ORDER_BY_TIME = ("date", "sale_time", "region", "customer_id", "product_id", "quantity",
-                          "sale_amount", "file_name")
 
 
 def split_extracts_to_csv(spark: SparkSession, root: str) -> DataFrame:
