@@ -83,7 +83,7 @@ class WordCounts(dict):
             self.clear()
             self.merged.clear()
         plain, other = [], []
-        for word in words:
+        for word in words - self.keys():
             (plain if word.isascii() and b"<|" not in word else other).append(word)
         split = [PIECES.findall(word.lower()) for word in plain]
         rest = list({p for pieces in split for p in pieces} - self.whole - self.merged.keys())
@@ -114,7 +114,7 @@ def count_tokens(docs: DataFrame, definition: str, text: str = "text", into: str
         known: WordCounts = kept[1]
         texts = pc.fill_null(part.column(at).cast(pa.large_binary()), b"").to_pylist()
         split = [t.split() for t in texts]
-        known.learn(set().union(*split) - known.keys())
+        known.learn(set().union(*split))
         totals = [sum(map(known.__getitem__, words)) for words in split]
         return pa.record_batch([*part.columns, pa.array(totals, pa.int64())], names=[*part.schema.names, into])
 
