@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = (2 << 20) - 1
@@ -184,6 +185,30 @@ def map_text(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], pa
     return df.mapInArrow(run, schema)
 
 
+def count_keys(df: DataFrame, column: str, keys_of: Callable[[pa.RecordBatch], np.ndarray],
+               at_once: int = 4_000_000) -> DataFrame:
+    """``(key, n)``: how often ``keys_of`` gives each 64-bit key over all rows, summed in the tasks first."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def counted() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting.clear()
+            return pa.record_batch([signed(keys), pa.array(n, pa.int64())], names=["key", "n"])
+
+        for batch in batches:
+            for part in slices(batch, column):
+                waiting.append(keys_of(part))
+                if sum(map(len, waiting)) >= at_once:
+                    yield counted()
+        if waiting:
+            yield counted()
+
+    send_package(df.sparkSession)
+    return df.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+
 def signed(values: np.ndarray) -> pa.Array:
     """Unsigned 64-bit hashes as Spark's bigint."""
     return pa.array(values.view(np.int64))
