@@ -25,7 +25,7 @@ from pyspark.sql.window import Window
 
 from salesmart.llm.graph import components
 from salesmart.llm.text import TextBlock, free_name, map_text, mix, send_package, shingles, signed
-from salesmart.session import cut_lineage
+from salesmart.session import bounded_broadcast, cut_lineage
 from salesmart.sources.tables import read_table
 
 WORDS = 5
@@ -159,7 +159,7 @@ def similar_classes(texts: DataFrame, classes: DataFrame, percent: int = PERCENT
     the ``key`` of each class and one ``id`` that has its text.
     """
     partners = cut_lineage(_with_partners(texts.select("text"), percent, size).join(classes, "key"))
-    chosen = texts.join(partners, ["key", "id"], "left_semi").select("key", "text")
+    chosen = texts.join(bounded_broadcast(partners), ["key", "id"], "left_semi").select("key", "text")
     sets = cut_lineage(_class_sets(chosen, size).dropDuplicates(["key"]))
     prefixes = cut_lineage(_prefixes(sets, percent))
 

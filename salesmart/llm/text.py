@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-SLICE_BYTES = (2 << 20) - 1
+SLICE_BYTES = (1 << 20) - 1
+BATCH_ROWS = 1000
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -69,7 +70,7 @@ class TextBlock:
 
     def hash_spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of the byte spans [start, end); equal spans hash alike."""
-        size = 1 << max(21, int(len(self.data)).bit_length())
+        size = 1 << max(20, int(len(self.data)).bit_length())
         up, down = _powers(size)
         if self._sums is None:
             self._sums = np.zeros(len(self.data) + 1, np.uint64)
@@ -166,7 +167,13 @@ def _package_sent(application: str) -> None:
 
 
 def send_package(spark: SparkSession) -> None:
-    """Let executors import this package, also those that join later; done once per application."""
+    """Let executors import this package, also those that join later; done once per application.
+
+    Texts are large, so the session's Arrow batches are held to ``BATCH_ROWS`` rows.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, BATCH_ROWS)
     _package_sent(spark.sparkContext.applicationId)
 
 
