@@ -9,9 +9,9 @@ Documents with equal n-gram sets form a class, and only classes are compared:
    length, position and suffix filters drop most pairs.
 3. Each pair left is verified once on the whole sets.
 
-To find who belongs together, not every pair of a large group is needed.  First
-all classes that share an n-gram are compared with one of them; pairs that
-are connected by then are never formed.  A last join compares all the others.
+To find who belongs together, not every pair of a large group is needed.  In a
+few rounds, all classes that share an n-gram are compared with one of them;
+pairs that are connected by then are never formed.  A last join compares all the others.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ WORDS = 5
 PERCENT = 80
 SAMPLED = np.uint64(1 << 62)  # n-gram hashes below this are the fixed quarter
 SUFFIX_PARTS = 32
+LEADER_ROUNDS = 3
 
 
 def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -163,18 +164,24 @@ def similar_classes(texts: DataFrame, classes: DataFrame, percent: int = PERCENT
     sets = cut_lineage(_class_sets(chosen, size).dropDuplicates(["key"]))
     prefixes = cut_lineage(_prefixes(sets, percent))
 
-    # compare all classes that share a prefix n-gram with the one whose key is lowest
-    a = prefixes.select("gram", *(F.col(c).alias(f"{c}_a") for c in ("key", "n", "place")))
-    leader = prefixes.groupBy("gram").agg(F.min(F.struct("key", "n", "place")).alias("x")).select(
-        "gram", *(F.col(f"x.{c}").alias(f"{c}_b") for c in ("key", "n", "place")))
-    tried = cut_lineage(_possible(a.join(leader, "gram").where("key_a <> key_b"), percent))
-    links = cut_lineage(_verified(tried, sets, percent))
-    groups = components(links)
+    # compare all classes that share a prefix n-gram with one of them, another in each round
+    tried = links = None
+    known = prefixes.withColumn("component", F.col("key"))
+    columns = ("key", "n", "place", "component")
+    for number in range(LEADER_ROUNDS):
+        leader = known.groupBy("gram").agg(F.min_by(F.struct(*columns), F.xxhash64("key", F.lit(number))).alias("x")).select(
+            "gram", *(F.col(f"x.{c}").alias(f"{c}_b") for c in columns))
+        pairs = known.select("gram", *(F.col(c).alias(f"{c}_a") for c in columns)).join(leader, "gram")
+        pairs = cut_lineage(_possible(pairs.where("component_a <> component_b"), percent))
+        found = _verified(pairs, sets, percent)
+        links = cut_lineage(found if links is None else links.union(found))
+        tried = pairs if tried is None else tried.union(pairs)
+        groups = components(links)
+        known = cut_lineage(prefixes.join(groups.withColumnRenamed("node", "key"), "key", "left")
+                            .withColumn("component", F.coalesce("component", "key")))
 
     # then whatever shares an n-gram and is not connected: the largest group of an n-gram is joined with the
     # others only
-    known = cut_lineage(prefixes.join(groups.withColumnRenamed("node", "key"), "key", "left")
-                        .withColumn("component", F.coalesce("component", "key")))
     sizes = known.groupBy("gram", "component").agg(F.count("*").alias("members"))
     largest = (sizes.groupBy("gram").agg(F.max_by("component", F.struct("members", "component")).alias("largest"),
                                          F.count("*").alias("groups")).where("groups > 1").drop("groups"))
