@@ -44,23 +44,21 @@ def rewrite_partitions(table: PartitionedTable, values: list,
 
 
 def replace_time_range(table: PartitionedTable, ts_col: str, start: str, end: str,
-                       replacement: Callable[[DataFrame], DataFrame]) -> None:
-    """Delete rows with ``ts_col`` in ``[start, end)`` and insert ``replacement(those rows)``.
+                       replacement: DataFrame | Callable[[DataFrame], DataFrame]) -> None:
+    """Delete rows with ``ts_col`` in ``[start, end)`` and insert ``replacement``.
 
-    Rows outside the range, including one at exactly ``end``, are kept
-    unchanged; only partitions holding rows of the range are rewritten.  The
-    replacement rows must fall in the same partitions as the rows they replace.
+    ``replacement`` is the new rows, or a function that makes them of the
+    deleted ones.  They may fall into any partition, also when the range was
+    empty.  Rows outside the range, including one at exactly ``end``, stay.
     """
     ts = F.col(ts_col)
     in_range = (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    rows = replacement(table.read().where(in_range)) if callable(replacement) else replacement
+    new = table.stage(rows.select(*table.columns), "range-rows")
     touched = _partitions_where(table, in_range)
-
-    def swap(rows: DataFrame) -> DataFrame:
-        inside = rows.where(in_range)
-        keep = rows.where(~in_range | ts.isNull())
-        return keep.unionByName(replacement(inside).select(*rows.columns))
-
-    rewrite_partitions(table, touched, swap, "range")
+    touched += [v for v in (r[0] for r in new.select(table.partition_col).distinct().collect()) if v not in touched]
+    rewrite_partitions(table, touched, lambda old: old.where(~in_range | ts.isNull()).unionByName(
+        new.select(*old.columns)), "range")
 
 
 def cascade_delete(parents: PartitionedTable, children: PartitionedTable, parent_key: str,
@@ -87,6 +85,10 @@ def cascade_delete(parents: PartitionedTable, children: PartitionedTable, parent
     def drop_parents(rows: DataFrame) -> DataFrame:
         return rows.join(keys, F.col(parent_key) == F.col("_key"), "left_anti")
 
-    rewrite_partitions(children, child_parts, drop_children, "cascade-children")
-    rewrite_partitions(parents, parent_parts, drop_parents, "cascade-parents")
+    # both results are staged before either table changes; parents go last, so a rerun still finds them
+    left = [(table, parts, table.stage(drop(table.read().where(_in_partitions(table, parts))).select(*table.columns), name))
+            for table, parts, drop, name in ((children, child_parts, drop_children, "cascade-children"),
+                                             (parents, parent_parts, drop_parents, "cascade-parents")) if parts]
+    for table, parts, staged in left:
+        table.replace_partitions(staged, parts)
     return doomed.withColumnRenamed("_key", parent_key)

@@ -93,21 +93,23 @@ class SalesWarehouse:
         Each chunk of ``chunk_weeks`` dates (all at once by default) is read
         with one scan, gated per file, stored as orders, aggregated and
         published, replacing those dates in every table; a date without an
-        accepted file ends empty.  The chunk's report is logged last, so with
+        accepted file ends empty.  Files of any region in the listing are
+        loaded; ``regions`` are those that owe a file each week, and the ones
+        that the returned report covers.  The chunk's report is logged last, so with
         ``resume`` a restarted run skips only dates whose chunk finished and
         redoes a chunk stopped part-way.  ``on_step(step, dates)`` is called
         after each step.
         """
         wanted = _dates(dates)
-        if resume:
-            done = {r.date for r in self.load_log.read().select("date").distinct().collect()}
-            todo = [d for d in wanted if d not in done]
-        else:
-            todo = wanted
+        done = {r.date for r in self.load_log.read().select("date").distinct().collect()}
+        todo = [d for d in wanted if d not in done] if resume else wanted
+        if not resume:
+            # a reload that stops part-way must not look finished to a later resume
+            self.load_log.replace_partitions(self.load_log.read(), done & set(wanted), set())
         size = chunk_weeks or max(len(todo), 1)
         for i in range(0, len(todo), size):
             self._load_chunk(raw, listing, todo[i:i + size], min_pct, regions, publish, on_step)
-        return self.report(wanted)
+        return self.report(wanted).where(F.col("region").isin(list(regions)))
 
     def _load_chunk(self, raw: DataFrame, listing: DataFrame, dates: list[dt.date], min_pct: float,
                     regions: Sequence[str], publish: bool, on_step: StepHook | None) -> None:
@@ -128,9 +130,10 @@ class SalesWarehouse:
 
         counts = file_line_counts(lines)
         grid = spark.createDataFrame([(d, r) for d in dates for r in regions], "date date, region string")
+        grid = grid.union(chunk_listing.select("batch_date", "region")).distinct()
         report = cut_lineage(report_from_counts(chunk_listing, counts, grid, min_pct))
         # One report row per expected or listed file of the chunk: a bounded size.
-        report_rows = n_files + len(dates) * len(regions)
+        report_rows = 2 * n_files + len(dates) * len(regions)
         accepted = report.where(F.col("status") == ACCEPTED).select("file_name", "date")
         nonempty = {r.date for r in accepted.select("date").distinct().collect()}
         accepted = bounded_broadcast(accepted, known_rows=report_rows)
@@ -152,10 +155,10 @@ class SalesWarehouse:
         self.load_log.replace_partitions(log, dates, set(dates))
         hook("logged", dates)
 
-    def rebuild_aggregates(self, dates: Sequence, nonempty=None) -> None:
-        """Recompute the aggregates of ``dates`` from the stored orders and replace them."""
+    def rebuild_aggregates(self, dates: Sequence, nonempty=None, orders: DataFrame | None = None) -> None:
+        """Recompute the aggregates of ``dates`` from the stored (or the given) orders and replace them."""
         dates = _dates(dates)
-        stored = self.orders.read().where(F.col("date").isin(dates))
+        stored = (orders if orders is not None else self.orders.read()).where(F.col("date").isin(dates))
         agg = aggregate_sales(stored)
         base = max_id(self.orders_agg.read().where(~F.col("date").isin(dates)).select("id"))
         self.orders_agg.replace_partitions(assign_ids(agg, AGG_KEYS, base), dates, nonempty)
@@ -193,29 +196,31 @@ class SalesWarehouse:
         ``customer_ids`` has one column ``customer_id``.  When a
         ``customers`` table is given, those customers are deleted from it
         too.  Only touched partitions are rewritten, each from a staged copy.
+        What is derived from orders is replaced before the orders, and these
+        before the customers, so a rerun after a stop still finds what is left
+        to do.  Published dates are published again.
         Gate decisions are not revisited.  Returns the affected dates.
         """
         ids = customer_ids.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
         ids = self.orders.stage(ids, "erased-ids")
         n_ids = ids.count()
+        small_ids = bounded_broadcast(ids, known_rows=n_ids)
+        orders = self.orders.read()
+        dates = sorted(r.date for r in orders.select("date", "customer_id").join(small_ids, "customer_id", "left_semi")
+                       .select("date").distinct().collect())
+        if dates:
+            kept = orders.where(F.col("date").isin(dates)).join(small_ids, "customer_id", "left_anti")
+            staged = self.orders.stage(kept, "erase-orders")
+            published = self.serving.read().where(F.col("date").isin(dates)).select("date").distinct()
+            published = [r.date for r in published.collect()]
+            self.rebuild_aggregates(dates, orders=staged)
+            if published:
+                self.publish(published)
+            self.orders.replace_partitions(staged, dates)
         if customers is not None and n_ids:
-            keyed = ids.withColumnRenamed("customer_id", customer_key)
-            parts = [r[0] for r in customers.read().join(bounded_broadcast(keyed, known_rows=n_ids),
-                                                         customer_key, "left_semi")
+            keyed = bounded_broadcast(ids.withColumnRenamed("customer_id", customer_key), known_rows=n_ids)
+            parts = [r[0] for r in customers.read().join(keyed, customer_key, "left_semi")
                      .select(customers.partition_col).distinct().collect()]
-            rewrite_partitions(customers, parts,
-                               lambda rows: rows.join(bounded_broadcast(keyed, known_rows=n_ids),
-                                                      customer_key, "left_anti"), "erase-customers")
-        orders = self.orders.read()
-        touched = (orders.select("date", "customer_id")
-                   .join(bounded_broadcast(ids, known_rows=n_ids), "customer_id", "left_semi")
-                   .select("date").distinct())
-        dates = sorted(r.date for r in touched.collect())
-        if not dates:
-            return []
-        kept = (orders.where(F.col("date").isin(dates))
-                .join(bounded_broadcast(ids, known_rows=n_ids), "customer_id", "left_anti"))
-        staged = self.orders.stage(kept, "erase-orders")
-        self.orders.replace_partitions(staged, dates)
-        self.rebuild_aggregates(dates)
+            rewrite_partitions(customers, parts, lambda rows: rows.join(keyed, customer_key, "left_anti"),
+                               "erase-customers")
         return dates

@@ -16,7 +16,8 @@ from salesmart import schemas
 from salesmart.functions.parsing import parse_int, parse_long, parse_money, parse_timestamp
 from salesmart.sources.tables import read_table
 
-MAX_FILES_PER_BATCH = 10_000
+# Up to this many file names are pushed into the scan as a literal filter.
+MAX_PUSHED_FILES = 2_000
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:
@@ -52,9 +53,13 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     return df.repartition(cores, *[F.col(c) for c in df.columns]) if splits < cores else df
 
 
-def read_raw_lines(spark: SparkSession, root: str, table: str = "order_extracts") -> DataFrame:
-    """All delivered lines as text, one row per line, repeats kept."""
-    return spread_small_scan(read_table(spark, root, table).select(*schemas.RAW_LINE.fieldNames()))
+def read_raw_lines(spark: SparkSession, root: str, table: str = "order_extracts", spread: bool = False) -> DataFrame:
+    """All delivered lines as text, one row per line, repeats kept.
+
+    ``spread`` shuffles a table of fewer splits than cores over all cores.
+    """
+    lines = read_table(spark, root, table).select(*schemas.RAW_LINE.fieldNames())
+    return spread_small_scan(lines) if spread else lines
 
 
 def read_lines(spark: SparkSession, root: str, table: str = "order_extracts") -> DataFrame:
@@ -67,19 +72,12 @@ def read_listing(spark: SparkSession, root: str, table: str = "extract_files") -
     return read_table(spark, root, table).select(*schemas.EXTRACT_FILE.fieldNames())
 
 
-def files_of_batch(listing: DataFrame, ds: str, regions: Iterable[str] | None = None) -> list[str]:
-    """Names of the files listed for batch ``ds`` (optionally only some regions).
-
-    The result has at most one name per region and file, a bounded list that
-    is pushed into the scan as a literal filter.
-    """
+def files_of_batch(listing: DataFrame, ds: str, regions: Iterable[str] | None = None) -> DataFrame:
+    """Names of the files listed for batch ``ds`` (optionally only some regions)."""
     chosen = listing.where(F.col("batch_date") == F.to_date(F.lit(ds)))
     if regions is not None:
         chosen = chosen.where(F.col("region").isin(list(regions)))
-    names = [r.file_name for r in chosen.select("file_name").distinct().limit(MAX_FILES_PER_BATCH + 1).collect()]
-    if len(names) > MAX_FILES_PER_BATCH:
-        raise ValueError(f"batch {ds} lists more than {MAX_FILES_PER_BATCH} files")
-    return sorted(names)
+    return chosen.select("file_name").distinct()
 
 
 def read_batch_lines(spark: SparkSession, raw: DataFrame, listing: DataFrame, ds: str,
@@ -87,10 +85,15 @@ def read_batch_lines(spark: SparkSession, raw: DataFrame, listing: DataFrame, ds
     """Typed lines of every file listed for batch ``ds``, with ``date = ds``.
 
     A region with no listed file, or a listed file without lines, adds no rows
-    and raises no error; the other regions still load.
+    and raises no error; the other regions still load.  A few names are pushed
+    into the scan; more are joined.
     """
-    names = files_of_batch(listing, ds, regions)
-    lines = raw.where(F.col("file_name").isin(names)) if names else raw.limit(0)
+    files = files_of_batch(listing, ds, regions)
+    names = [r.file_name for r in files.limit(MAX_PUSHED_FILES + 1).collect()]
+    if len(names) <= MAX_PUSHED_FILES:
+        lines = raw.where(F.col("file_name").isin(names)) if names else raw.limit(0)
+    else:
+        lines = raw.join(files, "file_name", "left_semi").select(*raw.columns)
     return parse_lines(lines).withColumn("date", F.to_date(F.lit(ds)))
 
 

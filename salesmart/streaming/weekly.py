@@ -36,13 +36,13 @@ def landed_lines_table(warehouse: SalesWarehouse) -> PartitionedTable:
 
 
 def read_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1,
-                        max_file_age: str = "3650d") -> DataFrame:
+                        max_file_age: str = "1000000d") -> DataFrame:
     """New CSV files under ``landing`` as a stream of raw text lines with their file name.
 
     Files may sit directly in ``landing`` or in ``file_name=<name>``
     folders; the name comes from the folder when present, else the file.
-    ``max_file_age`` is generous so that a file delivered weeks late is
-    still picked up.
+    The default ``max_file_age`` is longer than any file's age, so none is
+    skipped for being older than the newest.
     """
     stream = (spark.readStream.options(**CSV_OPTIONS).schema(schemas.CSV_LINE)
               .option("maxFilesPerTrigger", max_files_per_trigger)
