@@ -6,7 +6,8 @@ Documents with equal n-gram sets form a class, and only classes are compared:
    quarter of the n-gram hashes is enough to tell.
 2. The n-grams of the remaining classes are ordered rare first.  Two similar
    sets share an n-gram of their prefixes, so classes are joined on those, and
-   length, position and suffix filters drop most pairs.
+   length, position and suffix filters drop most pairs.  Of n-grams that the
+   same classes have, one is enough.
 3. Each pair left is verified once on the whole sets.
 
 To find who belongs together, not every pair of a large group is needed.  In a
@@ -109,15 +110,22 @@ def _class_sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``(gram, key, n, place)``: the shared n-grams in the prefix of each class, rarest first."""
+    """``(gram, key, n, place)``: the shared n-grams in the prefix of each class, rarest first.
+
+    N-grams that exactly the same classes have, such as those of one passage, lead
+    to the same pairs.  They stand together in the order, and only the first is
+    returned: a prefix that has any of them has that one.
+    """
     grams = sets.select("key", "n", F.explode("grams").alias("gram"))
-    counts = grams.groupBy("gram").agg(F.count("*").alias("classes")).where("classes > 1")
-    rare_first = Window.partitionBy("key").orderBy("classes", "gram")
-    shared = F.count("*").over(Window.partitionBy("key"))
-    return (grams.join(counts, "gram")
-            .withColumn("place", F.col("n") - shared + F.row_number().over(rare_first) - 1)
+    found_in = (grams.groupBy("gram").agg(F.count("*").alias("classes"), F.bit_xor("key").alias("same"))
+                .where("classes > 1"))
+    runs = grams.join(found_in, "gram").groupBy("key", "n", "classes", "same").agg(F.count("*").alias("length"))
+    each = Window.partitionBy("key")
+    rare_first = each.orderBy("classes", "same").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (runs.withColumn("place", F.col("n") - F.sum("length").over(each)
+                            + F.sum("length").over(rare_first) - F.col("length"))
             .where(F.col("place") * 100 <= F.col("n") * (100 - percent))
-            .select("gram", "key", "n", "place"))
+            .select(F.xxhash64("classes", "same").alias("gram"), "key", "n", "place"))
 
 
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
