@@ -15,6 +15,17 @@ def _lowest(edges: DataFrame) -> DataFrame:
     return both.join(least, "a")
 
 
+def neighbourhoods(edges: DataFrame) -> DataFrame:
+    """``(node, component)``: the smallest node within two edges.
+
+    Nodes with the same one are connected, but not all connected nodes have the
+    same.  Enough for a group around one node, and far cheaper than ``components``.
+    """
+    near = _lowest(edges)
+    low = near.select(F.col("a").alias("b"), F.col("low").alias("lowest")).distinct()
+    return near.join(low, "b").groupBy(F.col("a").alias("node")).agg(F.least(F.min("low"), F.min("lowest")).alias("component"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the edges ``(a, b)``; a component is its smallest node.
 

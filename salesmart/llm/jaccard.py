@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from salesmart.llm.graph import components
+from salesmart.llm.graph import components, neighbourhoods
 from salesmart.llm.text import TextBlock, free_name, map_text, mix, send_package, shingles, signed
 from salesmart.session import bounded_broadcast, cut_lineage
 from salesmart.sources.tables import read_table
@@ -33,7 +33,7 @@ WORDS = 5
 PERCENT = 80
 SAMPLED = np.uint64(1 << 62)  # n-gram hashes below this are the fixed quarter
 SUFFIX_PARTS = 32
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 
 
 def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -110,7 +110,9 @@ def _class_sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``(gram, key, n, place)``: the shared n-grams in the prefix of each class, rarest first.
+    """``(gram, key, n, place, own)``: the shared n-grams in the prefix of each class, rarest first.
+
+    ``own`` is the share of the class's n-grams that no other class has.
 
     N-grams that exactly the same classes have, such as those of one passage, lead
     to the same pairs.  They stand together in the order, and only the first is
@@ -122,19 +124,21 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     runs = grams.join(found_in, "gram").groupBy("key", "n", "classes", "same").agg(F.count("*").alias("length"))
     each = Window.partitionBy("key")
     rare_first = each.orderBy("classes", "same").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (runs.withColumn("place", F.col("n") - F.sum("length").over(each)
-                            + F.sum("length").over(rare_first) - F.col("length"))
+    return (runs.withColumn("own", 1 - F.sum("length").over(each) / F.col("n"))
+            .withColumn("place", F.col("n") - F.sum("length").over(each)
+                        + F.sum("length").over(rare_first) - F.col("length"))
             .where(F.col("place") * 100 <= F.col("n") * (100 - percent))
-            .select(F.xxhash64("classes", "same").alias("gram"), "key", "n", "place"))
+            .select(F.xxhash64("classes", "same").alias("gram"), "key", "n", "place", "own"))
 
 
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
-    """Length and position filter on pairs that share the n-gram at places ``place_a`` and ``place_b``."""
-    least = F.col("n_a") + F.col("n_b")
-    overlap = (F.least("place_a", "place_b") + 1
-               + F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) - 1)
+    """Length and position filter on pairs that share the n-gram at places ``place_a`` and ``place_b``.
+
+    Similar sets pass at the first n-gram that they share: all that they share then lies from there on.
+    """
+    rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     return (pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-            .where(overlap * (100 + percent) >= least * percent)
+            .where(rest * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent)
             .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct())
 
 
@@ -172,19 +176,20 @@ def similar_classes(texts: DataFrame, classes: DataFrame, percent: int = PERCENT
     sets = cut_lineage(_class_sets(chosen, size).dropDuplicates(["key"]))
     prefixes = cut_lineage(_prefixes(sets, percent))
 
-    # compare all classes that share a prefix n-gram with one of them, another in each round
+    # compare all classes that share a prefix n-gram with one of them: first the one with the fewest n-grams of its
+    # own, as the original of many altered copies has, then any
     tried = links = None
     known = prefixes.withColumn("component", F.col("key"))
     columns = ("key", "n", "place", "component")
     for number in range(LEADER_ROUNDS):
-        leader = known.groupBy("gram").agg(F.min_by(F.struct(*columns), F.xxhash64("key", F.lit(number))).alias("x")).select(
+        leader = known.groupBy("gram").agg(F.min_by(F.struct(*columns), F.struct(F.lit(0.0) if number else F.col("own"), "key")).alias("x")).select(
             "gram", *(F.col(f"x.{c}").alias(f"{c}_b") for c in columns))
         pairs = known.select("gram", *(F.col(c).alias(f"{c}_a") for c in columns)).join(leader, "gram")
         pairs = cut_lineage(_possible(pairs.where("component_a <> component_b"), percent))
         found = _verified(pairs, sets, percent)
         links = cut_lineage(found if links is None else links.union(found))
         tried = pairs if tried is None else tried.union(pairs)
-        groups = components(links)
+        groups = components(links) if number == LEADER_ROUNDS - 1 else neighbourhoods(links)
         known = cut_lineage(prefixes.join(groups.withColumnRenamed("node", "key"), "key", "left")
                             .withColumn("component", F.coalesce("component", "key")))
 
@@ -201,7 +206,7 @@ def similar_classes(texts: DataFrame, classes: DataFrame, percent: int = PERCENT
     more = cut_lineage(_verified(rest, sets, percent))
     if more.isEmpty():
         return groups
-    return components(links.union(more))
+    return components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = PERCENT,
