@@ -217,14 +217,24 @@ def duplicate_counts(lines: DataFrame, key: str, fields: Sequence[str]) -> DataF
             .withColumn("repeated_lines", F.col("lines") - F.col("distinct_lines")))
 
 
-def deduplicate(lines: DataFrame, keys: Sequence[str] | None = None,
-                copies_col: str | None = None) -> DataFrame:
+def deduplicate(lines: DataFrame, keys: Sequence[str] | None = None, copies_col: str | None = None,
+                order_by: Sequence[str] | None = None, descending: bool = False) -> DataFrame:
     """One row per distinct ``keys`` tuple (all columns by default).
 
-    With ``copies_col`` the number of collapsed rows is kept.  Identical rows
-    are interchangeable, so no ordering is needed to pick a survivor.
+    ``order_by`` names the columns that choose the survivor: the row with the
+    smallest values stays, or with ``descending`` the largest.  Nulls are smaller
+    than any value, and the other columns decide ties.  With ``copies_col`` the
+    number of collapsed rows is kept.
     """
     keys = list(keys) if keys is not None else lines.columns
+    if order_by is not None:
+        pick = F.max_by if descending else F.min_by
+        rank = F.struct(*order_by, *(c for c in lines.columns if c not in order_by))
+        copies = [F.count(F.lit(1)).alias(copies_col)] if copies_col else []
+        found = lines.select(F.struct(*lines.columns).alias("_row"), rank.alias("_rank"))
+        return (found.groupBy(*(F.col("_row")[k].alias(f"_key{i}") for i, k in enumerate(keys)))
+                .agg(pick("_row", "_rank").alias("_row"), *copies)
+                .select("_row.*", *([copies_col] if copies_col else [])))
     if copies_col is None:
         return lines.dropDuplicates(keys)
     return lines.groupBy(*keys).agg(F.count(F.lit(1)).alias(copies_col))

@@ -11,6 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def jdbc_options(url: str, table_or_query: str, partition_column: str | None = None, lower_bound: int | None = None,
+                 upper_bound: int | None = None, num_partitions: int | None = None, **options: str) -> dict[str, str]:
+    """Spark's options for a table or a parenthesised query, which may have an alias.
+
+    A query is passed as a derived table, since Spark splits only those over a column.
+    """
+    source = table_or_query.strip()
+    if source.startswith("(") and source.endswith(")"):
+        source += " source_query"
+    found = {"url": url, "dbtable": source}
+    if partition_column:
+        if lower_bound is None or upper_bound is None or num_partitions is None:
+            raise ValueError("partition_column needs lower_bound, upper_bound and num_partitions")
+        found |= {"partitionColumn": partition_column, "lowerBound": str(lower_bound),
+                  "upperBound": str(upper_bound), "numPartitions": str(num_partitions)}
+    return found | options
+
+
 def read_jdbc(spark: SparkSession, url: str, table_or_query: str, partition_column: str | None = None,
               lower_bound: int | None = None, upper_bound: int | None = None, num_partitions: int | None = None,
               **options: str) -> DataFrame:
@@ -19,18 +37,10 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, partition_colu
     With ``partition_column`` and bounds the read is split into
     ``num_partitions`` range queries that run in parallel.
     """
-    reader = spark.read.format("jdbc").option("url", url)
-    if table_or_query.lstrip().startswith("("):
-        reader = reader.option("query", table_or_query.strip()[1:-1])
-    else:
-        reader = reader.option("dbtable", table_or_query)
-    if partition_column:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", lower_bound).option("upperBound", upper_bound)
-                  .option("numPartitions", num_partitions or spark.sparkContext.defaultParallelism))
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    return reader.load()
+    if partition_column and num_partitions is None:
+        num_partitions = spark.sparkContext.defaultParallelism
+    return spark.read.format("jdbc").options(**jdbc_options(
+        url, table_or_query, partition_column, lower_bound, upper_bound, num_partitions, **options)).load()
 
 
 def one_day(df: DataFrame, ts_col: str, day: str) -> DataFrame:
