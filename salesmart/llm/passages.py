@@ -24,8 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.text import TextBlock, map_text, send_package, signed
-from salesmart.session import cut_lineage
+from salesmart.llm.text import TextBlock, map_text, send_package, signed, stored
 from salesmart.sources.tables import read_table
 
 LENGTH = 50
@@ -151,9 +150,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             signed(key), part.column(0).take(take), part.column(1).take(take), pa.array(start - block.bounds[row]),
             pa.array(count)], names=["anchor", "before", "piece", "key", "id", "version", "start", "count"])
 
-    met = cut_lineage(map_text(docs.join(known, "id").select("id", "version", "text", "anchors"), "text", pieces,
-                               "anchor bigint, before bigint, piece binary, key bigint, id bigint, version bigint, "
-                               "start bigint, count bigint"))
+    met = stored(map_text(docs.join(known, "id").select("id", "version", "text", "anchors"), "text", pieces,
+                          "anchor bigint, before bigint, piece binary, key bigint, id bigint, version bigint, "
+                          "start bigint, count bigint"), "passages")
     distinct = met.groupBy("key", "anchor", "before").agg(F.min("id").alias("low"), F.first("piece").alias("piece"))
     judged = _earlier_strings(distinct)
     return (met.select("key", "id", "version", "start", "count", "before").join(judged, "key")

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesmart.session import new_run_dir
+
 SLICE_BYTES = (1 << 20) - 1
 BATCH_ROWS = 1000
 
@@ -192,6 +194,17 @@ def map_text(df: DataFrame, column: str, function: Callable[[pa.RecordBatch], pa
     return df.mapInArrow(run, schema)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    This cuts the lineage as a checkpoint does, but the rows are compressed and
+    later steps read only the columns that they use.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def count_keys(df: DataFrame, column: str, keys_of: Callable[[pa.RecordBatch], np.ndarray],
                at_once: int = 4_000_000) -> DataFrame:
     """``(key, n)``: how often ``keys_of`` gives each 64-bit key over all rows, summed in the tasks first."""
