@@ -17,7 +17,7 @@ from salesmart.operators.customers import (address_check, adult_filter, combine_
                                            distribution, name_sex_check, order_counts,
                                            running_total)
 from salesmart.operators.enrich import fill_missing
-from salesmart.operators.quality import gated_rollup, listing_size
+from salesmart.operators.quality import file_line_counts, gated_rollup, listing_size, over_complete, passes_gate
 from salesmart.sources.extracts import read_lines, read_listing
 from salesmart.sources.jdbc import one_day
 from salesmart.sources.lookups import city_lookup, goods_lookup
@@ -63,7 +63,9 @@ def remaining_to_target(spark: SparkSession, root: str, order_target: int = ORDE
                         customer_target: int = CUSTOMER_TARGET) -> DataFrame:
     """Orders and customers still missing to reach the targets, floored at zero."""
     stored = read_table(spark, root, "store_orders").agg(F.count(F.lit(1)).alias("n"))
-    loaded = _loaded_counts(spark, root).agg(F.coalesce(F.sum("orders_count"), F.lit(0)).alias("n"))
+    files = read_listing(spark, root).join(file_line_counts(read_lines(spark, root)), "file_name")
+    loaded = (files.where(passes_gate(F.col("lines"), F.col("complete_lines")))
+              .agg(F.coalesce(F.sum("complete_lines"), F.lit(0)).alias("n")))
     orders_now = stored.unionByName(loaded).agg(F.sum("n").alias("n"))
     customers = _customers(spark, root).agg(F.count(F.lit(1)).alias("n"))
     rows = (orders_now.select(F.lit("orders").alias("measure"), F.lit(order_target).cast("bigint").alias("target"),
@@ -305,3 +307,30 @@ def fill_missing_customer_attributes(spark: SparkSession, root: str, seed: int =
     return fill_missing(_customers(spark, root), read_table(spark, root, "name_parts"),
                         city_lookup(read_table(spark, root, "cities")),
                         read_table(spark, root, "addresses"), seed)
+
+
+def customer_lifetime_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's stored and loaded orders, first and last sale, and what is left of the quota of category x 5."""
+    listing, sold = read_listing(spark, root), over_complete(F.col("sale_time"))
+    loaded = gated_rollup(read_lines(spark, root), listing, ["customer_id"], {"first": F.min(sold), "last": F.max(sold)},
+                          listing_rows=listing_size(listing), gate_first=True)
+    time = F.col("sale_time").cast("timestamp_ntz")
+    stored = read_table(spark, root, "store_orders").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("complete_lines"), F.min(time).alias("first"), F.max(time).alias("last"))
+    orders = stored.unionByName(loaded.select(stored.columns)).groupBy("customer_id").agg(
+        F.sum("complete_lines").alias("orders_count"), F.min("first").alias("first_sale"), F.max("last").alias("last_sale"))
+    count = F.coalesce("orders_count", F.lit(0)).cast("bigint")
+    quota = F.col("category").cast("bigint") * 5
+    return (_customers(spark, root).select(F.col("id").alias("customer_id"), "category")
+            .join(orders, "customer_id", "left")
+            .select("customer_id", count.alias("orders_count"), "first_sale", "last_sale",
+                    F.when(quota.isNotNull(), F.greatest(quota - count, F.lit(0))).alias("remaining_quota")))
+
+
+CUSTOMER_LIFETIME_ORDERS_SQL = "WITH " + GATED_LINES_CTE + """,
+orders AS (SELECT customer_id, sale_time FROM store_orders UNION ALL SELECT customer_id, sale_time FROM gated),
+per AS (SELECT customer_id, count(*) AS n, min(sale_time) AS first_sale, max(sale_time) AS last_sale
+        FROM orders GROUP BY customer_id)
+SELECT c.id AS customer_id, coalesce(p.n, 0)::BIGINT AS orders_count, first_sale, last_sale,
+       CASE WHEN category IS NOT NULL THEN greatest(category * 5 - coalesce(p.n, 0), 0) END::BIGINT AS remaining_quota
+FROM shop_customers c LEFT JOIN per p ON p.customer_id = c.id"""

@@ -18,7 +18,8 @@ from salesmart.functions.parsing import parse_int, parse_long, parse_money, pars
 from salesmart.jobs.lines_sql import GATED_LINES_CTE, PARSED_LINES_CTE
 from salesmart.operators.quality import (conform_report, completeness_report, deduplicate,
                                          drop_incomplete, duplicate_counts, expected_grid,
-                                         gated_rollup, listing_size, orphans, over_complete,
+                                         file_line_counts, gated_rollup, listing_size,
+                                         load_report_with_reasons, orphans, over_complete,
                                          quality_gate)
 from salesmart.schemas import ORDER_TEXT_LIMITS, SALES_LINE
 from salesmart.session import bounded_broadcast
@@ -319,3 +320,40 @@ SELECT date,
        sum(coalesce(lines, 0) - CASE WHEN status = 'accepted' THEN complete_lines ELSE 0 END)::BIGINT
          AS set_aside_lines
 FROM report GROUP BY date"""
+
+
+def weekly_load_report_with_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch date and region, the lines loaded and those set aside for each reason.
+
+    Every listed date is paired with every listed region, so a missing file
+    shows as a row of zeros.  Lines of unlisted files share a row without date
+    and region, and ``lines`` adds up to the whole table.
+    """
+    listing = read_listing(spark, root)
+    return load_report_with_reasons(listing, file_line_counts(read_lines(spark, root)))
+
+
+WEEKLY_LOAD_REPORT_WITH_REASONS_SQL = "WITH " + PARSED_LINES_CTE + """,
+counts AS (
+  SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE complete) AS complete_lines
+  FROM flagged GROUP BY file_name
+),
+files AS (
+  SELECT f.batch_date AS date, f.region, 1 AS files, coalesce(c.lines, 0) AS lines,
+         coalesce(c.complete_lines, 0) AS complete_lines, true AS listed
+  FROM extract_files f LEFT JOIN counts c ON c.file_name = f.file_name
+  UNION ALL
+  SELECT NULL, NULL, 0, lines, complete_lines, false FROM counts c
+  WHERE NOT EXISTS (SELECT 1 FROM extract_files f WHERE f.file_name = c.file_name)
+  UNION ALL
+  SELECT d.batch_date, r.region, 0, 0, 0, true
+  FROM (SELECT DISTINCT batch_date FROM extract_files WHERE batch_date IS NOT NULL) d
+  CROSS JOIN (SELECT DISTINCT region FROM extract_files WHERE region IS NOT NULL) r
+),
+judged AS (SELECT *, listed AND complete_lines * 100 >= 95 * lines AS accepted FROM files)
+SELECT date, region, sum(files)::BIGINT AS files, sum(lines)::BIGINT AS lines,
+       coalesce(sum(complete_lines) FILTER (WHERE accepted), 0)::BIGINT AS loaded,
+       coalesce(sum(lines - complete_lines) FILTER (WHERE accepted), 0)::BIGINT AS incomplete,
+       coalesce(sum(lines) FILTER (WHERE listed AND NOT accepted), 0)::BIGINT AS file_rejected,
+       coalesce(sum(lines) FILTER (WHERE NOT listed), 0)::BIGINT AS unlisted_file
+FROM judged GROUP BY date, region"""

@@ -7,7 +7,7 @@ returns one result table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import MONEY_SUM
@@ -314,3 +314,20 @@ SELECT date, region, count(*) AS sales, sum(quantity)::BIGINT AS quantity,
        sum(sale_amount)::DECIMAL(28,2) AS revenue, sum(sale_amount)::DOUBLE / count(*) AS average_sale,
        count(DISTINCT product_id) AS products
 FROM gated GROUP BY date, region"""
+
+
+def product_week_over_week_units(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each product per batch week beside those of the week before (null when it sold none)."""
+    lines, listing, rows = _gated_inputs(spark, root)
+    fine = gated_rollup(lines, listing, ["product_id"], {"units": F.sum(over_complete(F.col("quantity")))},
+                        listing_rows=rows)
+    weekly = fine.groupBy("date", "product_id").agg(F.sum("units").cast("bigint").alias("units"))
+    # one row per week and product: a product's rows are few
+    week_before = Window.partitionBy("product_id").orderBy(F.unix_date("date")).rangeBetween(-7, -7)
+    return weekly.withColumn("prev_units", F.max("units").over(week_before))
+
+
+PRODUCT_WEEK_OVER_WEEK_UNITS_SQL = "WITH " + GATED_LINES_CTE + """,
+units AS (SELECT date, product_id, sum(quantity)::BIGINT AS units FROM gated GROUP BY date, product_id)
+SELECT u.date, u.product_id, u.units, p.units AS prev_units
+FROM units u LEFT JOIN units p ON p.product_id = u.product_id AND p.date = u.date - 7"""

@@ -124,6 +124,27 @@ def report_from_counts(listing: DataFrame, counts: DataFrame, grid: DataFrame,
         gate_status(F.col("lines"), F.col("complete_lines"), listed, min_pct).alias("status"))
 
 
+def load_report_with_reasons(listing: DataFrame, counts: DataFrame, min_pct: float = MIN_COMPLETE_PCT) -> DataFrame:
+    """Files and lines per (date, region): loaded, or set aside as incomplete, file_rejected or unlisted_file.
+
+    ``counts`` are those of :func:`file_line_counts`.
+    """
+    files = listing.select("file_name", F.col("batch_date").alias("date"), "region", F.lit(1).alias("files"))
+    per_file = counts.join(files, "file_name", "full_outer").select(
+        "date", "region", F.coalesce("files", F.lit(0)).alias("files"),
+        F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("complete_lines", F.lit(0)).alias("complete_lines"))
+    every = listing.agg(F.collect_set("batch_date").alias("dates"), F.collect_set("region").alias("regions"))
+    grid = (every.select(F.explode("dates").alias("date"), "regions")
+            .select("date", F.explode("regions").alias("region"), *(F.lit(0).alias(c) for c in per_file.columns[2:])))
+    listed, lines, complete = F.col("files") > 0, F.col("lines"), F.col("complete_lines")
+    accepted = listed & passes_gate(lines, complete, min_pct)
+    total = lambda when, value: F.sum(F.when(when, value).otherwise(0)).cast("bigint")
+    return per_file.union(grid).groupBy("date", "region").agg(
+        F.sum("files").cast("bigint").alias("files"), F.sum("lines").cast("bigint").alias("lines"),
+        total(accepted, complete).alias("loaded"), total(accepted, lines - complete).alias("incomplete"),
+        total(listed & ~accepted, lines).alias("file_rejected"), total(~listed, lines).alias("unlisted_file"))
+
+
 COMPLETE_FLAG = "_complete"
 
 
@@ -259,14 +280,12 @@ def quarantine(raw: DataFrame, listing: DataFrame, min_pct: float = MIN_COMPLETE
     """
     typed = parse_lines(raw.withColumn("_row", F.struct(*[F.col(c) for c in raw.columns])))
     counts = file_line_counts(typed)
-    listed = listing.select("file_name", F.lit(True).alias("_listed"))
-    status = (counts.join(listed, "file_name", "left")
-              .select("file_name",
-                      F.when(F.col("_listed").isNull(), F.lit("unlisted_file"))
-                      .when(~passes_gate(F.col("lines"), F.col("complete_lines"), min_pct),
-                            F.lit("file_rejected")).alias("_file_reason")))
-    # One row per file present in the extracts: small, but counted before broadcasting.
-    joined = typed.join(bounded_broadcast(status), "file_name")
-    reason = F.coalesce(F.col("_file_reason"), F.when(~is_complete(), F.lit("incomplete")))
+    status = listing.select("file_name").distinct().join(counts, "file_name").select(
+        "file_name", passes_gate(F.col("lines"), F.col("complete_lines"), min_pct).alias("_accepted"))
+    # At most one row per listed file; a line without a match is of an unlisted one.
+    joined = typed.join(bounded_broadcast(status, known_rows=listing_size(listing)), "file_name", "left")
+    reason = (F.when(F.col("_accepted").isNull(), F.lit("unlisted_file"))
+              .when(~F.col("_accepted"), F.lit("file_rejected"))
+              .when(~is_complete(), F.lit("incomplete")))
     return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("_row.*", "reason"))

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart import schemas
 from salesmart.functions.parsing import parse_int, parse_long, parse_money, parse_timestamp
+from salesmart.sinks.files import CSV_READ_OPTIONS
 from salesmart.sources.tables import read_table
 
 # Up to this many file names are pushed into the scan as a literal filter.
@@ -97,21 +99,28 @@ def read_batch_lines(spark: SparkSession, raw: DataFrame, listing: DataFrame, ds
     return parse_lines(lines).withColumn("date", F.to_date(F.lit(ds)))
 
 
+def delivered_name() -> Column:
+    """The name of the file that a row was read from; Spark gives it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def read_csv_extracts(spark: SparkSession, paths: str | list[str], infer_types: bool = False) -> DataFrame:
-    """Read regional CSV extracts (with header) into raw text lines.
+    """Read regional CSV extracts into raw text lines, with columns matched by header name.
 
-    ``file_name`` comes from each row's source file.  With the default fixed
-    text schema the values are parsed later by :func:`parse_lines`; type
-    inference is available but opt-in.
+    ``file_name`` comes from each row's source file.  All files must have the
+    same header; one that differs stops the read.  Values are text for
+    :func:`parse_lines`.  ``infer_types`` returns the types that Spark infers
+    instead, but a SKU stays text and keeps its leading zeros.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    if infer_types:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schemas.CSV_LINE)
-    df = reader.csv(paths)
-    return df.select(F.col("_metadata.file_name").alias("file_name"),
-                     *[F.col(c).cast("string").alias(c) for c in schemas.CSV_LINE.fieldNames()])
+    reader = spark.read.options(**CSV_READ_OPTIONS)
+    found = reader.option("inferSchema", infer_types).csv(paths).schema
+    missing = [c for c in schemas.CSV_LINE.fieldNames() if c not in found.fieldNames()]
+    if missing:
+        raise ValueError(f"the extracts have no column {', '.join(missing)}")
+    kinds = [T.StructField(f.name, T.StringType() if f.name == "product_id" else f.dataType) for f in found]
+    lines = (spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", False)
+             .schema(T.StructType(kinds)).csv(paths))
+    return lines.select(delivered_name().alias("file_name"), *schemas.CSV_LINE.fieldNames())
 
 
 def list_csv_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
@@ -125,6 +134,25 @@ def list_csv_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataF
             .select(F.col("path"), F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name")))
 
 
+def listing_of_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The listing of a folder of ``{region}_{year}_{ISO week}.csv`` files; other names are left out.
+
+    The batch date is the Tuesday of the week, and a file landed when it was
+    last modified.  A last Tuesday of December in ISO week 1 shares its name
+    with the year's first, which is the one taken.
+    """
+    parts = r"^(.+)_([0-9]{4})_([0-9]{1,2})\.csv$"
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+             .option("recursiveFileLookup", "true").load(root)
+             .select(delivered_name().alias("file_name"), "modificationTime")
+             .where(F.col("file_name").rlike(parts)))
+    part = lambda i: F.regexp_extract("file_name", parts, i)
+    first_monday = F.trunc(F.make_date(part(2).cast("int"), F.lit(1), F.lit(4)), "week")
+    return files.select("file_name", part(1).alias("region"),
+                        F.date_add(first_monday, part(3).cast("int") * 7 - 6).alias("batch_date"),
+                        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
+
+
 def read_csv_batch(spark: SparkSession, root: str, ds: str, regions: Iterable[str]) -> DataFrame:
     """Lines of the flat regional files ``{region}_{year}_{ISO week}.csv`` of batch ``ds``.
 

@@ -1,4 +1,4 @@
-"""Reading operational tables from a database over JDBC.
+"""Reading and appending to operational tables of a database over JDBC.
 
 Spark's JDBC source pushes column selection and filters (such as one day of
 ``sale_time``) into the database's query and can split the read over a
@@ -43,6 +43,15 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, partition_colu
         url, table_or_query, partition_column, lower_bound, upper_bound, num_partitions, **options)).load()
 
 
+def append_jdbc(df: DataFrame, url: str, table: str, **options: str) -> None:
+    """Append rows to a database table, matching columns by name; every partition writes over its own connection.
+
+    A task that fails half-way and runs again may add rows twice: give the table a key, or load a
+    staging table first.
+    """
+    df.write.format("jdbc").options(**jdbc_options(url, table, **options)).mode("append").save()
+
+
 def one_day(df: DataFrame, ts_col: str, day: str) -> DataFrame:
     """Rows with ``ts_col`` in ``[day 00:00, next day 00:00)``; the filter reaches the source."""
     start = F.to_date(F.lit(day)).cast("timestamp_ntz")

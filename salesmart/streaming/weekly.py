@@ -5,79 +5,99 @@ new files in arrival order (oldest modification time first,
 ``maxFilesPerTrigger`` per micro-batch).  Each micro-batch:
 
 1. replaces the landed-lines table's partitions of the files it holds (one
-   partition per delivered file, so a replayed micro-batch rewrites the same
-   partitions and never double counts);
+   partition per delivered path, so a replayed micro-batch rewrites the same
+   partitions and never double counts, and an extract may come in parts);
 2. reloads every batch date those files belong to from all lines landed for
    that date, through the warehouse's regular gate-store-aggregate-publish
-   load, so a late file for an old date updates that date.
+   load, so a late file for an old date updates that date.  Files that landed
+   before they were listed are loaded with the first micro-batch after that.
 
-A file's gate is always decided on all of its lines, because a file is read
-whole into one micro-batch.  Progress lives in the checkpoint folder; a
-restarted query continues with the files it has not committed.
+A file's gate is decided on all of its lines that have landed.  Progress lives
+in the checkpoint folder; a restarted query continues with the files it has
+not committed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart import schemas
 from salesmart.plans.warehouse import SalesWarehouse
-from salesmart.sinks.files import CSV_OPTIONS
+from salesmart.sinks.files import CSV_READ_OPTIONS
 from salesmart.sinks.tables import PartitionedTable
+from salesmart.sources.extracts import delivered_name
+
+Listing = DataFrame | Callable[[], DataFrame]
+
+
+SOURCE = "source"  # the extract's name, a slash and a hash of the delivered path
 
 
 def landed_lines_table(warehouse: SalesWarehouse) -> PartitionedTable:
-    """Raw lines of every landed file, one partition per file name."""
-    return PartitionedTable(warehouse.spark, f"{warehouse.database}.landed_lines",
-                            f"{warehouse.location}/landed_lines", schemas.RAW_LINE,
-                            partition_col="file_name").create()
+    """Raw lines of every landed file, one partition per delivered path."""
+    schema = T.StructType([*schemas.CSV_LINE.fields, T.StructField(SOURCE, T.StringType())])
+    return PartitionedTable(warehouse.spark, f"{warehouse.database}.landed_parts",
+                            f"{warehouse.location}/landed_parts", schema, partition_col=SOURCE).create()
 
 
 def read_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1,
                         max_file_age: str = "1000000d") -> DataFrame:
-    """New CSV files under ``landing`` as a stream of raw text lines with their file name.
+    """New CSV files under ``landing`` as a stream of raw text lines with their source.
 
     Files may sit directly in ``landing`` or in ``file_name=<name>``
     folders; the name comes from the folder when present, else the file.
     The default ``max_file_age`` is longer than any file's age, so none is
     skipped for being older than the newest.
     """
-    stream = (spark.readStream.options(**CSV_OPTIONS).schema(schemas.CSV_LINE)
+    stream = (spark.readStream.options(**CSV_READ_OPTIONS).schema(schemas.CSV_LINE)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .option("maxFileAge", max_file_age)
               .option("recursiveFileLookup", "true")
               .csv(landing))
     path = F.col("_metadata.file_path")
     folder = F.regexp_extract(path, r"file_name=([^/]+)/[^/]*$", 1)
-    name = F.when(folder != "", F.url_decode(folder)).otherwise(F.col("_metadata.file_name"))
-    return stream.select(name.alias("file_name"), *schemas.CSV_LINE.fieldNames())
+    name = F.when(folder != "", F.url_decode(folder)).otherwise(delivered_name())
+    source = F.concat(name, F.lit("/"), F.hex(F.xxhash64(path)))
+    return stream.select(*schemas.CSV_LINE.fieldNames(), source.alias(SOURCE))
 
 
-def apply_landed_batch(warehouse: SalesWarehouse, listing: DataFrame, batch: DataFrame,
+def apply_landed_batch(warehouse: SalesWarehouse, listing: Listing, batch: DataFrame,
                        min_pct: float = 95) -> list:
     """Land one micro-batch of lines and reload the batch dates it touches; return those dates."""
     landed = landed_lines_table(warehouse)
     batch = batch.persist()
     try:
-        files = [r.file_name for r in batch.select("file_name").distinct().collect()]
-        if not files:
-            return []
-        landed.replace_partitions(batch, files, files)
+        sources = [r[0] for r in batch.select(SOURCE).distinct().collect()]
+        if sources:
+            landed.replace_partitions(batch, sources, sources)
     finally:
         batch.unpersist()
-    dates = sorted({r.batch_date for r in listing.where(F.col("file_name").isin(files))
-                    .select("batch_date").distinct().collect()})
+    listing = listing() if callable(listing) else listing
+    # a filter on the name prunes partitions, as it is part of the partition's value
+    name = F.substring_index(SOURCE, "/", 1)
+    lines = landed.read().select(name.alias("file_name"), *schemas.CSV_LINE.fieldNames())
+    loaded = warehouse.load_log.read().where("lines > 0").select("file_name")
+    waiting = lines.select("file_name").distinct().join(loaded, "file_name", "left_anti")
+    due = (listing.where(F.col("file_name").isin([s.rpartition("/")[0] for s in sources])).select("batch_date")
+           .union(listing.join(waiting, "file_name", "left_semi").select("batch_date")))
+    dates = sorted(r.batch_date for r in due.where("batch_date is not null").distinct().collect())
     if dates:
-        warehouse.load_batches(landed.read(), listing, dates, min_pct=min_pct)
+        warehouse.load_batches(lines, listing, dates, min_pct=min_pct)
     return dates
 
 
-def start_weekly_stream(spark: SparkSession, landing: str, listing: DataFrame, warehouse: SalesWarehouse,
+def start_weekly_stream(spark: SparkSession, landing: str, listing: Listing, warehouse: SalesWarehouse,
                         checkpoint: str, max_files_per_trigger: int = 1,
                         available_now: bool = True) -> StreamingQuery:
-    """Start the streaming load; with ``available_now`` it stops once every present file is done."""
+    """Start the streaming load; with ``available_now`` it stops once every present file is done.
+
+    For a stream that keeps running, ``listing`` is a function that reads the listing anew.
+    """
     stream = read_landing_stream(spark, landing, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
