@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from salesmart.llm.graph import components, neighbourhoods
-from salesmart.llm.text import TextBlock, free_name, map_text, mix, send_package, shingles, signed
+from salesmart.llm.text import TextBlock, free_name, map_text, mix, send_package, shingles, signed, stored
 from salesmart.session import bounded_broadcast, cut_lineage
 from salesmart.sources.tables import read_table
 
@@ -173,8 +173,8 @@ def similar_classes(texts: DataFrame, classes: DataFrame, percent: int = PERCENT
     """
     partners = cut_lineage(_with_partners(texts.select("text"), percent, size).join(classes, "key"))
     chosen = texts.join(bounded_broadcast(partners), ["key", "id"], "left_semi").select("key", "text")
-    sets = cut_lineage(_class_sets(chosen, size).dropDuplicates(["key"]))
-    prefixes = cut_lineage(_prefixes(sets, percent))
+    sets = stored(_class_sets(chosen, size).dropDuplicates(["key"]), "ngram-sets")
+    prefixes = stored(_prefixes(sets, percent), "ngram-prefixes")
 
     # compare all classes that share a prefix n-gram with one of them: first the one with the fewest n-grams of its
     # own, as the original of many altered copies has, then any
@@ -190,8 +190,8 @@ def similar_classes(texts: DataFrame, classes: DataFrame, percent: int = PERCENT
         links = cut_lineage(found if links is None else links.union(found))
         tried = pairs if tried is None else tried.union(pairs)
         groups = components(links) if number == LEADER_ROUNDS - 1 else neighbourhoods(links)
-        known = cut_lineage(prefixes.join(groups.withColumnRenamed("node", "key"), "key", "left")
-                            .withColumn("component", F.coalesce("component", "key")))
+        known = stored(prefixes.join(groups.withColumnRenamed("node", "key"), "key", "left")
+                       .withColumn("component", F.coalesce("component", "key")), "ngram-groups")
 
     # then whatever shares an n-gram and is not connected: the largest group of an n-gram is joined with the
     # others only
