@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from salesmart import schemas
 from salesmart.functions.codes import ACTIVITY_TIER_BOUNDS, bucketize
 from salesmart.functions.draws import uniform_index, uniform_int
+from salesmart.functions.parsing import all_present
 from salesmart.operators.sampling import assign_uniform, assign_weighted
 from salesmart.session import bounded_broadcast
 
@@ -39,7 +40,7 @@ def _sexes(customers: DataFrame, name_parts: DataFrame, seed: int, lookup_rows:
     sexes = sorted(r.sex for r in name_parts.select("sex").distinct().collect())
     drawn = F.element_at(F.array(*[F.lit(s) for s in sexes]),
                          (uniform_index(seed, "sex", len(sexes), "id") + 1).cast("int"))
-    return (customers.select("id").join(found, "id", "left")
+    return (customers.select("id").distinct().join(found, "id", "left")
             .select("id", F.coalesce(F.col("_first.sex"), drawn).alias("_sex")))
 
 
@@ -49,10 +50,12 @@ def fill_missing(customers: DataFrame, name_parts: DataFrame, cities: DataFrame,
     """Return ``customers`` with every missing attribute filled; supplied values are kept.
 
     ``cities`` has ``province, city, population`` (population as a number,
-    null when unknown).  Each draw adds columns to the same rows through a
-    join with a broadcast lookup, so the customers are scanned twice (once
-    for the sex of their names) and never joined with themselves.
+    null when unknown).  Only customers with a gap take part in the draws;
+    the others pass through as they are.
     """
+    columns = schemas.CUSTOMERS.fieldNames()
+    whole = all_present([c for c in columns if c != "id"])
+    complete, customers = customers.where(whole).select(columns), customers.where(~whole)
     name_rows = name_parts.count()
     c = customers.join(_sexes(customers, name_parts, seed, name_rows), "id")
 
@@ -111,4 +114,4 @@ def fill_missing(customers: DataFrame, name_parts: DataFrame, cities: DataFrame,
     # Category: a 0-100 activity score bucketed into tiers.
     tier = bucketize(uniform_int(seed, "score", 0, 100, "id"), ACTIVITY_TIER_BOUNDS)
     c = c.withColumn("category", F.coalesce(F.col("category"), tier.cast("int")))
-    return c.select(*schemas.CUSTOMERS.fieldNames())
+    return complete.unionByName(c.select(columns))

@@ -96,6 +96,14 @@ def test_filled_customers_repeat_for_a_seed(spark, data_dir):
     assert a == b and all(v is not None for row in a for v in row)
 
 
+def test_filling_keeps_complete_and_repeated_customers(spark, data_dir):
+    root = f"{data_dir}/odd"
+    given = [tuple(r) for r in spark.read.parquet(f"{root}/shop_customers.parquet").collect()]
+    got = [tuple(r) for r in customers.fill_missing_customer_attributes(spark, root).collect()]
+    assert not Counter(r for r in given if None not in r) - Counter(got)
+    assert Counter(r[0] for r in given if r[0] is not None) == Counter(r[0] for r in got if r[0] is not None)
+
+
 def test_split_csv_reads_back_the_input_lines(spark, data_dir):
     from salesmart.session import new_run_dir
     from salesmart.sinks.files import read_split_csv, write_split_csv
