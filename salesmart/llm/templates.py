@@ -6,8 +6,9 @@ the number of tokens, then the leading tokens, with digits generalised.  Within
 a leaf, tokens that many lines have at the same place are the template; the
 rest are its fields.
 
-Copies of one document share all of their lines.  A template only recurs if its
-documents also differ in shape (lines and length), which copies do not.
+Near copies of one document share most of their lines, which must stay in the
+copy that is kept.  So a group of copies counts as one document: each counts by
+one over the number of documents that have the rarer parts of its text too.
 
 Only DataFrame functions are used.
 """
@@ -24,7 +25,8 @@ from salesmart.sources.tables import read_table
 LEADING_TOKENS = 3
 MIN_TOKENS = 3
 MIN_DOCUMENTS = 10
-MIN_SHAPES = 8
+PART_TOKENS = 8
+OWN_PART = 0.3  # copies may differ in less than this part of their text
 MIN_CONSTANT = 0.6
 FIELD = "<*>"
 
@@ -34,21 +36,37 @@ def _generalised(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(id, shape, line, leaf)`` for the distinct lines of each document."""
-    lines = F.split(F.col("text"), "\n")
-    shape = F.hash(F.size(lines), F.floor(F.log2(F.length("text") + 1.0) * 8))
-    exploded = docs.select("id", shape.alias("shape"), F.explode(F.array_distinct(lines)).alias("line"))
+    """``(id, line, leaf)`` for the distinct lines of each document."""
+    exploded = docs.select("id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     lead = _generalised(F.substring_index("line", " ", LEADING_TOKENS))
     return exploded.where(tokens >= MIN_TOKENS).withColumn("leaf", F.xxhash64(tokens, lead))
 
 
+def _copies(docs: DataFrame) -> DataFrame:
+    """``(id, copies)``: how many documents share all but the rarest ``OWN_PART`` of each one's text.
+
+    Copies differ in single words, so a line is found again by its first or by its last tokens.
+    """
+    lines = docs.select("id", F.explode(F.split("text", "\n")).alias("line")).where("line <> ''").select(
+        "id", F.length("line").alias("size"),
+        F.xxhash64(F.lit(0), F.substring_index("line", " ", PART_TOKENS)).alias("head"),
+        F.xxhash64(F.lit(1), F.substring_index("line", " ", -PART_TOKENS)).alias("tail"))
+    shared = cut_lineage(lines.select("id", F.explode(F.array("head", "tail")).alias("part")).groupBy("part")
+                         .agg(F.count("*").alias("n"), F.min("id").alias("a"), F.max("id").alias("b"))
+                         .where("a <> b").select("part", "n"))
+    rows = shared.count()
+    for end in ("head", "tail"):
+        found = shared.select(F.col("part").alias(end), F.col("n").alias(f"n_{end}"))
+        lines = lines.join(bounded_broadcast(found, known_rows=rows), end, "left")
+    n = F.coalesce(F.greatest("n_head", "n_tail"), F.lit(1))
+    return lines.groupBy("id").agg(F.percentile(n, OWN_PART, F.col("size")).alias("copies"))
+
+
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``(id, line_hash)`` of the lines in ``docs`` (``id``, ``text``) whose template recurs."""
     lines = _lines(docs)
-    leaves = (lines.groupBy("leaf", "shape").agg(F.count("*").alias("n"))
-              .groupBy("leaf").agg(F.sum("n").alias("n"), F.count("*").alias("shapes"))
-              .where((F.col("n") >= MIN_DOCUMENTS) & (F.col("shapes") >= MIN_SHAPES)).select("leaf"))
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("leaf")
     met = cut_lineage(lines.join(bounded_broadcast(cut_lineage(leaves)), "leaf")
                       .withColumn("line_hash", F.xxhash64("line")))
 
@@ -64,10 +82,14 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
               .agg(F.xxhash64(template).alias("template"), constant.alias("constant"))
               .where(F.col("constant") >= MIN_CONSTANT).select("leaf", "line_hash", "template"))
 
-    uses = met.select("id", "shape", "leaf", "line_hash").join(parsed, ["leaf", "line_hash"])
-    wide = (uses.groupBy("leaf", "template", "shape").agg(F.count("*").alias("n"))
-            .groupBy("leaf", "template").agg(F.sum("n").alias("n"), F.count("*").alias("shapes"))
-            .where((F.col("n") >= MIN_DOCUMENTS) & (F.col("shapes") >= MIN_SHAPES)).select("leaf", "template"))
+    uses = cut_lineage(met.select("id", "leaf", "line_hash").join(parsed, ["leaf", "line_hash"]))
+    often = (uses.groupBy("leaf", "template").agg(F.count("*").alias("n"))
+             .where(F.col("n") >= MIN_DOCUMENTS).select("leaf", "template"))
+    uses = cut_lineage(uses.join(often, ["leaf", "template"]))
+    holders = bounded_broadcast(cut_lineage(uses.select("id").distinct()))
+    wide = (uses.select("leaf", "template", "id").distinct().join(_copies(docs.join(holders, "id", "left_semi")), "id")
+            .groupBy("leaf", "template").agg(F.sum(1 / F.col("copies")).alias("originals"))
+            .where(F.col("originals") >= MIN_DOCUMENTS - 1e-6).select("leaf", "template"))
     return uses.join(wide, ["leaf", "template"]).select("id", "line_hash")
 
 
@@ -76,11 +98,11 @@ def drop_recurring_lines(docs: DataFrame, dropped: str | None = None) -> DataFra
 
     Column ``dropped``, if named, gets the number of lines removed.  Every row
     stays: a text that loses all lines becomes empty, null stays null.  Lines
-    of fewer than three tokens are never dropped.  Rows that share an id, or
-    have none, are cleaned alike.
+    of fewer than three tokens are never dropped.  Rows that share an id are
+    cleaned alike and count as one document; those without one are told apart by their text.
     """
     key, gone = free_name(docs, "line_owner"), free_name(docs, "recurring")
-    own = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1 << 63))
+    own = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
     found = (recurring_lines(docs.select(own.alias("id"), F.col("text").alias("text")))
              .groupBy("id").agg(F.collect_set("line_hash").alias(gone)).withColumnRenamed("id", key))
     lines = F.split(F.col("text"), "\n")

@@ -132,6 +132,24 @@ def test_recurring_lines_go_and_copies_stay(spark, nothing):
     assert templates.drop_recurring_lines(nothing).count() == 0
 
 
+def test_large_groups_of_near_copies_keep_their_lines(spark):
+    rng = random.Random(6)
+    notice = "This notice stands below every page of the archive"
+    letters = str.maketrans("0123456789", "abcdefghij")
+    original = [words(rng, 25).translate(letters) for _ in range(20)]
+    texts = {}
+    for i in range(150):
+        # made-up near copies: single words are changed, lines are joined or left out
+        lines = [line.split() for line in original]
+        for _ in range(6):
+            rng.choice(lines)[rng.randrange(25)] = f"changed{rng.randrange(9999)}"
+        texts[i] = "\n".join(" ".join(line) for line in lines[:20 - i % 4]).replace("\n", " ", i % 7)
+    pages = {1000 + i: "\n".join(words(rng, 12) for _ in range(3)) for i in range(12)}
+    rows = [(i, f"{t}\n{notice}", "en", "", 1) for i, t in (texts | pages).items()]
+    cleaned = {r["doc_id"]: r["text"] for r in templates.drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert cleaned == texts | pages
+
+
 def test_page_text(spark):
     page = ("<html><body><nav>Menu</nav><div class='cookie-notice'>Accept</div><article><h1>A &amp; B</h1><p>One<br>two"
             "<p><b>three</b></p><div id=comments>First!</div></article><footer>End</footer><script>'</p>'</script>")
