@@ -1,7 +1,7 @@
 """Finding benchmark items inside training documents.
 
-Every document is read through windows sized like the benchmark's items.  A
-window's SimHash is compared with those of all equally long windows of the
+Every document is read through short windows, which fit between the changed
+words of a near copy.  A window's SimHash is compared with those of all equally long windows of the
 items.  Fingerprints are split into one block more than the bits that may
 differ, so two within that radius agree in at least one block, and looking up
 every block misses none.  What is found is then compared exactly: the item's
@@ -27,13 +27,16 @@ RADIUS = 3
 BLOCKS = RADIUS + 1
 BLOCK_BITS = 64 // BLOCKS
 MIN_SIMILARITY = 0.8
-WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512, 768, 1024)
+WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 12)
 ITEM_CHARS_AT_ONCE = 4_000_000
 MATCHES = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, similarity double"
 
 
 def window_of(size: int) -> int:
-    """Window for an item of ``size`` shingles: at most four fifths of it, so that one always lies inside."""
+    """Window for an item of ``size`` shingles: at most four fifths of it, so that one always lies inside.
+
+    A passage within the similarity has an unchanged stretch of at least the largest window and its step.
+    """
     return max(w for w in WINDOW_SIZES if w == 1 or 5 * w <= 4 * size)
 
 
@@ -135,17 +138,17 @@ def _search(docs: DataFrame, items: list) -> DataFrame:
             at = np.arange(len(grams))
             at = at[((at - begins) % step_of(index.window) == 0) & (at + index.window <= ends)]
             probe, entry = index.near(fingerprints(sums, at, index.window))
-            for p, e in zip(at[probe], entry):
-                item = index.item[e]
+            places = at[probe]
+            passages = np.stack([np.maximum(begins[places], places - index.offset[entry]), index.item[entry]], axis=1)
+            for start, item in np.unique(passages, axis=0).tolist():
                 size = item_firsts[item + 1] - item_firsts[item]
-                start = max(begins[p], p - index.offset[e])
                 if (start, item) not in tried:
                     tried.add((start, item))
-                    window = grams[start:min(ends[p], start + size)]
+                    window = grams[start:min(ends[start], start + size)]
                     alike = weighted_similarity(window, item_grams[item_firsts[item]:item_firsts[item + 1]])
                     if alike >= MIN_SIMILARITY:
-                        doc = int(np.searchsorted(firsts, p, side="right")) - 1
-                        rows.append((doc_ids[doc], int(ids[item]), int(start - begins[p]), len(window) + WORDS - 1, alike))
+                        doc = int(np.searchsorted(firsts, start, side="right")) - 1
+                        rows.append((doc_ids[doc], int(ids[item]), int(start - begins[start]), len(window) + WORDS - 1, alike))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
         columns = list(zip(*rows)) or [[]] * 5
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],

@@ -121,6 +121,19 @@ def test_benchmark_items_are_found(spark, docs, nothing):
     assert benchmarks.find_items(nothing, table).count() == 0
 
 
+def test_edited_benchmark_items_are_found(spark):
+    rng = random.Random(8)
+    items = {i: [f"w{rng.randrange(4000)}" for _ in range(64 + 40 * (i % 4))] for i in range(20)}
+    rows = []
+    for i, item in items.items():
+        # made-up near copy: one word in fifty is changed, evenly spaced
+        edited = [f"changed{at}" if at % 50 == 25 else word for at, word in enumerate(item)]
+        rows.append((i, f"{words(rng, 30 + i)} {' '.join(edited)} {words(rng, 40)}", "en", "", 1))
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = benchmarks.find_items(spark.createDataFrame(rows, DOCS), table).collect()
+    assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found} == {(i, i, 30 + i) for i in items}
+
+
 def test_recurring_lines_go_and_copies_stay(spark, nothing):
     rng = random.Random(5)
     own = ["\n".join(words(rng, 12) for _ in range(1 + i % 7)) for i in range(30)]
