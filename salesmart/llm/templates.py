@@ -25,6 +25,8 @@ from salesmart.sources.tables import read_table
 LEADING_TOKENS = 3
 MIN_TOKENS = 3
 MIN_DOCUMENTS = 10
+LONG_TOKENS = 20  # unrelated documents do not have lines of this length in common by chance
+MIN_DOCUMENTS_LONG = 3
 PART_TOKENS = 8
 OWN_PART = 0.3  # copies may differ in less than this part of their text
 MIN_CONSTANT = 0.6
@@ -36,11 +38,12 @@ def _generalised(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``(id, line, leaf)`` for the distinct lines of each document."""
+    """``(id, line, leaf, least)`` for the distinct lines of each document; ``least`` documents must have a template."""
     exploded = docs.select("id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
     tokens = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     lead = _generalised(F.substring_index("line", " ", LEADING_TOKENS))
-    return exploded.where(tokens >= MIN_TOKENS).withColumn("leaf", F.xxhash64(tokens, lead))
+    least = F.when(tokens >= LONG_TOKENS, MIN_DOCUMENTS_LONG).otherwise(MIN_DOCUMENTS)
+    return exploded.where(tokens >= MIN_TOKENS).select("*", F.xxhash64(tokens, lead).alias("leaf"), least.alias("least"))
 
 
 def _copies(docs: DataFrame) -> DataFrame:
@@ -66,15 +69,16 @@ def _copies(docs: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """``(id, line_hash)`` of the lines in ``docs`` (``id``, ``text``) whose template recurs."""
     lines = _lines(docs)
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("leaf")
+    leaves = lines.groupBy("leaf", "least").agg(F.count("*").alias("n")).where("n >= least").select("leaf")
     met = cut_lineage(lines.join(bounded_broadcast(cut_lineage(leaves)), "leaf")
                       .withColumn("line_hash", F.xxhash64("line")))
 
     # a token is part of the template if enough documents have it at its place in the leaf
-    distinct = met.groupBy("leaf", "line_hash").agg(F.first("line").alias("line"), F.count("*").alias("n"))
-    tokens = distinct.select("leaf", "line_hash", "n", F.posexplode(F.split(_generalised(F.col("line")), " ")).alias("at", "token"))
-    fixed = (tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("uses"))
-             .where(F.col("uses") >= MIN_DOCUMENTS).select("leaf", "at", "token", F.lit(1).alias("fixed")))
+    distinct = met.groupBy("leaf", "least", "line_hash").agg(F.first("line").alias("line"), F.count("*").alias("n"))
+    tokens = distinct.select("leaf", "least", "line_hash", "n",
+                             F.posexplode(F.split(_generalised(F.col("line")), " ")).alias("at", "token"))
+    fixed = (tokens.groupBy("leaf", "least", "at", "token").agg(F.sum("n").alias("uses"))
+             .where("uses >= least").select("leaf", "at", "token", F.lit(1).alias("fixed")))
     template = F.transform(F.array_sort(F.collect_list(F.struct(
         "at", F.when(F.col("fixed") == 1, F.col("token")).otherwise(FIELD).alias("token")))), lambda t: t["token"])
     constant = F.avg(F.when((F.col("fixed") == 1) & (F.col("token") != FIELD), 1.0).otherwise(0.0))
@@ -82,14 +86,14 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
               .agg(F.xxhash64(template).alias("template"), constant.alias("constant"))
               .where(F.col("constant") >= MIN_CONSTANT).select("leaf", "line_hash", "template"))
 
-    uses = cut_lineage(met.select("id", "leaf", "line_hash").join(parsed, ["leaf", "line_hash"]))
-    often = (uses.groupBy("leaf", "template").agg(F.count("*").alias("n"))
-             .where(F.col("n") >= MIN_DOCUMENTS).select("leaf", "template"))
+    uses = cut_lineage(met.select("id", "leaf", "least", "line_hash").join(parsed, ["leaf", "line_hash"]))
+    often = (uses.groupBy("leaf", "least", "template").agg(F.count("*").alias("n"))
+             .where("n >= least").select("leaf", "template"))
     uses = cut_lineage(uses.join(often, ["leaf", "template"]))
     holders = bounded_broadcast(cut_lineage(uses.select("id").distinct()))
-    wide = (uses.select("leaf", "template", "id").distinct().join(_copies(docs.join(holders, "id", "left_semi")), "id")
-            .groupBy("leaf", "template").agg(F.sum(1 / F.col("copies")).alias("originals"))
-            .where(F.col("originals") >= MIN_DOCUMENTS - 1e-6).select("leaf", "template"))
+    wide = (uses.select("leaf", "least", "template", "id").distinct().join(_copies(docs.join(holders, "id", "left_semi")), "id")
+            .groupBy("leaf", "least", "template").agg(F.sum(1 / F.col("copies")).alias("originals"))
+            .where(F.col("originals") >= F.col("least") - 1e-6).select("leaf", "template"))
     return uses.join(wide, ["leaf", "template"]).select("id", "line_hash")
 
 

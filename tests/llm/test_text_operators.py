@@ -163,6 +163,19 @@ def test_large_groups_of_near_copies_keep_their_lines(spark):
     assert cleaned == texts | pages
 
 
+def test_long_passages_and_notices_of_equal_pages_go(spark):
+    rng = random.Random(9)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    passage, *own = ["\n".join(words(rng, 30).translate(letters) for _ in range(n)) for n in (1, 3, 4, 5, 6)]
+    notice = "This notice stands below every page of the archive"
+    pages = ["\n".join(" ".join(f"{rng.randrange(10 ** 5):05}" for _ in range(20)) for _ in range(3)) for _ in range(30)]
+    rows = [(i, f"{t}\n{passage}") for i, t in enumerate(own[:3])] + [(10 + i, f"{t}\n{notice}") for i, t in enumerate(pages)]
+    copies = [(100 + i, own[3]) for i in range(5)]
+    table = spark.createDataFrame([(i, t, "en", "", 1) for i, t in rows + copies], DOCS)
+    cleaned = {r["doc_id"]: r["text"] for r in templates.drop_recurring_lines(table).collect()}
+    assert cleaned == dict(enumerate(own[:3])) | {10 + i: t for i, t in enumerate(pages)} | dict(copies)
+
+
 def test_page_text(spark):
     page = ("<html><body><nav>Menu</nav><div class='cookie-notice'>Accept</div><article><h1>A &amp; B</h1><p>One<br>two"
             "<p><b>three</b></p><div id=comments>First!</div></article><footer>End</footer><script>'</p>'</script>")
