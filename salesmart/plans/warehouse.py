@@ -150,11 +150,21 @@ class SalesWarehouse:
             self.publish(dates, nonempty=nonempty)
             hook("published", dates)
 
-        log = report.select(*REPORT_COLUMNS).withColumn("run_id", F.lit(spark.sparkContext.applicationId)) \
-            .withColumn("loaded_at", F.current_timestamp())
-        self.load_log.replace_partitions(log, dates, set(dates))
+        self._log(report, dates)
         hook("logged", dates)
 
+    def _log(self, report: DataFrame, dates: list) -> None:
+        log = (report.select(*REPORT_COLUMNS).withColumn("run_id", F.lit(self.spark.sparkContext.applicationId))
+               .withColumn("loaded_at", F.current_timestamp()))
+        self.load_log.replace_partitions(log, dates, set(dates))
+
+    def log_unloaded(self, files: DataFrame) -> None:
+        """Keep the report rows of files that belong to no date, in place of those kept before."""
+        if not files.isEmpty():
+            self._log(files, [None])
+        elif not self.load_log.read().where("date is null").isEmpty():
+            self.load_log.clear_partition(None)
+
     def rebuild_aggregates(self, dates: Sequence, nonempty=None, orders: DataFrame | None = None) -> None:
         """Recompute the aggregates of ``dates`` from the stored (or the given) orders and replace them."""
         dates = _dates(dates)

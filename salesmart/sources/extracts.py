@@ -7,15 +7,17 @@ value cannot turn a whole column into text.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart import schemas
+from salesmart.functions.calendar import batch_date_of_label
 from salesmart.functions.parsing import parse_int, parse_long, parse_money, parse_timestamp
 from salesmart.sinks.files import CSV_READ_OPTIONS
+from salesmart.sources.headed import files_under, plain_path, read_headed
 from salesmart.sources.tables import read_table
 
 # Up to this many file names are pushed into the scan as a literal filter.
@@ -99,9 +101,15 @@ def read_batch_lines(spark: SparkSession, raw: DataFrame, listing: DataFrame, ds
     return parse_lines(lines).withColumn("date", F.to_date(F.lit(ds)))
 
 
-def delivered_name() -> Column:
-    """The name of the file that a row was read from; Spark gives it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def delivered_name(path: Column | None = None) -> Column:
+    """The name of the extract that a row was read from (or that ``path`` belongs to).
+
+    A large extract may be a folder ``file_name={name}`` holding its parts.
+    """
+    path = plain_path() if path is None else path
+    folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]*$", 1)
+    return (F.when(folder != "", F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))))
+            .otherwise(F.substring_index(path, "/", -1)))
 
 
 def read_csv_extracts(spark: SparkSession, paths: str | list[str], infer_types: bool = False) -> DataFrame:
@@ -123,57 +131,48 @@ def read_csv_extracts(spark: SparkSession, paths: str | list[str], infer_types:
     return lines.select(delivered_name().alias("file_name"), *schemas.CSV_LINE.fieldNames())
 
 
-def list_csv_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Files present under ``root`` (recursively), with their name and partition values.
+# Region, calendar year and ISO week (no leading zero) in the name of a delivered file.
+DELIVERED_NAME = r"^(.+)_([0-9]{4})_([1-9][0-9]?)\.csv$"
+
 
-    Uses the binaryFile source selecting only the path, so contents are not read.
-    Header-only files are listed; zero-byte files are not.
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file in ``folder``: ``path, file_name, region, batch_date, landed_at``.
+
+    A file named ``{region}_{year}_{ISO week}.csv`` belongs to the first Tuesday of that
+    calendar year in that week; any other file has no region and no date.  A file
+    landed when it was last modified.
     """
-    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-            .option("recursiveFileLookup", "true").load(root)
-            .select(F.col("path"), F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name")))
+    part = lambda i: F.nullif(F.regexp_extract("file_name", DELIVERED_NAME, i), F.lit(""))
+    files = files_under(spark, folder).select("path", delivered_name(F.col("path")).alias("file_name"), "modified")
+    dated = files.withColumn("batch_date", batch_date_of_label(part(2), part(3)))
+    return dated.select("path", "file_name", F.when(F.col("batch_date").isNotNull(), part(1)).alias("region"),
+                        "batch_date", F.col("modified").cast("timestamp_ntz").alias("landed_at"))
+
+
+def listing_of_files(files: DataFrame) -> DataFrame:
+    """One row per extract among ``files``, however many parts it has; files without a date are left out."""
+    return (files.where("batch_date is not null").groupBy("file_name", "region", "batch_date")
+            .agg(F.max("landed_at").alias("landed_at")))
 
 
 def listing_of_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The listing of a folder of ``{region}_{year}_{ISO week}.csv`` files; other names are left out.
+    """The listing of a folder of ``{region}_{year}_{ISO week}.csv`` files; other names are left out."""
+    return listing_of_files(delivered_files(spark, root))
 
-    The batch date is the Tuesday of the week, and a file landed when it was
-    last modified.  A last Tuesday of December in ISO week 1 shares its name
-    with the year's first, which is the one taken.
-    """
-    parts = r"^(.+)_([0-9]{4})_([0-9]{1,2})\.csv$"
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-             .option("recursiveFileLookup", "true").load(root)
-             .select(delivered_name().alias("file_name"), "modificationTime")
-             .where(F.col("file_name").rlike(parts)))
-    part = lambda i: F.regexp_extract("file_name", parts, i)
-    first_monday = F.trunc(F.make_date(part(2).cast("int"), F.lit(1), F.lit(4)), "week")
-    return files.select("file_name", part(1).alias("region"),
-                        F.date_add(first_monday, part(3).cast("int") * 7 - 6).alias("batch_date"),
-                        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"))
+
+def read_delivered(spark: SparkSession, paths: Sequence[str], multi_line: bool = False) -> DataFrame:
+    """Raw text lines of extracts whose columns may stand in any order; a missing column is null."""
+    rows = read_headed(spark, paths, schemas.CSV_LINE.fieldNames(), multi_line)
+    return rows.select(delivered_name(F.col("path")).alias("file_name"), *schemas.CSV_LINE.fieldNames())
 
 
 def read_csv_batch(spark: SparkSession, root: str, ds: str, regions: Iterable[str]) -> DataFrame:
-    """Lines of the flat regional files ``{region}_{year}_{ISO week}.csv`` of batch ``ds``.
+    """Lines of the regional files of batch ``ds`` in a folder, with ``date = ds``.
 
     The folder is listed once; regions without a file are skipped and the
-    others still load.  Lines carry ``date = ds``.
+    others still load.
     """
-    import datetime as dt
-    day = dt.date.fromisoformat(ds)
-    label = f"{day.year}_{day.isocalendar()[1]}"
-    wanted = {f"{r}_{label}.csv" for r in regions}
-    present = [r.path for r in list_csv_files(spark, root).where(F.col("file_name").isin(sorted(wanted)))
-               .select("path").collect()]
-    if not present:
-        return parse_lines(spark.createDataFrame([], schemas.RAW_LINE)).withColumn("date", F.to_date(F.lit(ds)))
-    return parse_lines(read_csv_extracts(spark, present)).withColumn("date", F.to_date(F.lit(ds)))
-
-
-def combine_batches(frames: Iterable[DataFrame]) -> DataFrame:
-    """Union regional loads by column name, keeping repeated lines."""
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    wanted = delivered_files(spark, root).where(
+        (F.col("batch_date") == F.to_date(F.lit(ds))) & F.col("region").isin(list(regions)))
+    lines = read_delivered(spark, [r.path for r in wanted.select("path").collect()])
+    return parse_lines(lines).withColumn("date", F.to_date(F.lit(ds)))

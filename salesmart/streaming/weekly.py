@@ -59,10 +59,7 @@ def read_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger
               .option("maxFileAge", max_file_age)
               .option("recursiveFileLookup", "true")
               .csv(landing))
-    path = F.col("_metadata.file_path")
-    folder = F.regexp_extract(path, r"file_name=([^/]+)/[^/]*$", 1)
-    name = F.when(folder != "", F.url_decode(folder)).otherwise(delivered_name())
-    source = F.concat(name, F.lit("/"), F.hex(F.xxhash64(path)))
+    source = F.concat(delivered_name(), F.lit("/"), F.hex(F.xxhash64("_metadata.file_path")))
     return stream.select(*schemas.CSV_LINE.fieldNames(), source.alias(SOURCE))
 
 
