@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from salesmart.jobs import customers, extracts, sales, sampling, warehouse
+from salesmart.jobs import customers, extracts, history, sales, sampling, warehouse
 
-MODULES = (sales, extracts, customers, sampling, warehouse)
+MODULES = (sales, extracts, customers, history, sampling, warehouse)
 
 
 def available_jobs() -> dict:

@@ -2,10 +2,10 @@
 
 import pytest
 
-from salesmart.jobs import customers, extracts, sales, sampling, warehouse
+from salesmart.jobs import customers, extracts, history, sales, sampling, warehouse
 from tests.oracle import assert_same, duck
 
-MODULES = (sales, extracts, customers, sampling, warehouse)
+MODULES = (sales, extracts, customers, history, sampling, warehouse)
 
 # Jobs that load the whole warehouse several times; checked on one folder only.
 HEAVY = {"resume_interrupted_backfill", "incremental_new_files_load", "customer_erasure_rebuild",
