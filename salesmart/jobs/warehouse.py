@@ -246,9 +246,14 @@ def append_orders_with_ids(spark: SparkSession, root: str) -> DataFrame:
     wh = new_warehouse(spark, "append-orders")
     listing = read_listing(spark, root)
     gated = quality_gate(read_lines(spark, root), listing, listing_rows=listing_size(listing))
-    base = max(max_id(read_table(spark, root, "store_orders").select("id")),
-               max_id(wh.orders.read().select("id")))
-    wh.orders.append(assign_ids(gated, ORDER_ID_ORDER_BY_TIME, base))
+    stored = max_id(read_table(spark, root, "store_orders").select("id"))
+
+    def after_stored(n: int) -> int:
+        last = wh.reserve_ids(wh.orders, 0)
+        wh.reserve_ids(wh.orders, max(stored - last, 0) + n)
+        return max(stored, last)
+
+    wh.orders.append(assign_ids(gated, ORDER_ID_ORDER_BY_TIME, after_stored), arranged=True)
     return wh.orders.read().select(*schemas.ORDERS.fieldNames())
 
 

@@ -8,7 +8,7 @@ summed within each range, and shifted by the totals of the ranges before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,13 +49,15 @@ def ordered_running_sum(df: DataFrame, order_cols: Sequence[str | Column], value
             .drop("_range", "_value", "_local", "_offset"))
 
 
-def assign_ids(df: DataFrame, order_cols: Sequence[str | Column], start_after: int | Column = 0,
+def assign_ids(df: DataFrame, order_cols: Sequence[str | Column], start_after: int | Callable[[int], int] = 0,
                id_col: str = "id", partitions: int | None = None) -> DataFrame:
     """Number rows ``start_after + 1, start_after + 2, ...`` in ``order_cols`` order.
 
-    Each range is sorted within its task and a row's position in its range
-    comes from ``monotonically_increasing_id`` (consecutive within a task),
-    so numbering needs only the one range shuffle.  Rows still tied on
+    ``start_after`` may be a function that is given the number of rows, for
+    example to reserve their ids.  Each range is sorted within its task and a
+    row's position in its range comes from ``monotonically_increasing_id``
+    (consecutive within a task), so numbering needs only the one range shuffle,
+    and the result stays arranged in ``order_cols`` order.  Rows still tied on
     ``order_cols`` get consecutive ids in arbitrary order; make the order
     total, or tie only identical rows.
     """
@@ -64,14 +66,16 @@ def assign_ids(df: DataFrame, order_cols: Sequence[str | Column], start_after: i
               .withColumn("_range", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id()))
     ranged = cut_lineage(ranged)
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per range: bounded by the partition count.
-    offsets = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))))
-    base = F.lit(start_after) if isinstance(start_after, int) else start_after
-    return (ranged.join(F.broadcast(offsets.select("_range", "_offset", "_first")), "_range")
-            .withColumn(id_col, (base + F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
-            .drop("_range", "_pos", "_offset", "_first"))
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first")).collect()
+    base = start_after(sum(r.n for r in sizes)) if callable(start_after) else start_after
+    shifts = []
+    for r in sorted(sizes, key=lambda r: r["_range"]):
+        shifts.append((r["_range"], base + 1 - r.first))
+        base += r.n
+    shift = df.sparkSession.createDataFrame(shifts, "_range int, _shift bigint")
+    return (ranged.join(F.broadcast(shift), "_range")
+            .withColumn(id_col, F.col("_pos") + F.col("_shift")).drop("_range", "_pos", "_shift"))
 
 
 def max_id(df: DataFrame, id_col: str = "id") -> int:

@@ -6,11 +6,13 @@ Tables (Parquet, partitioned by batch ``date``, registered in the catalog):
 * ``orders_agg``: weekly (date, region, product_id) aggregates with ids;
 * ``serving_orders_agg``: the published copy, without id, with ``load_at``,
   stored sorted by (date, region, product_id);
-* ``load_log``: the completeness report of the last load of each date.
+* ``load_log``: the completeness report of the last load of each date;
+* ``reserved_ids``: the last id given out for orders and aggregates, so that a
+  load reads no other date's rows to continue after them.
 
 Every load replaces whole dates, so rerunning a date, a range or an
 interrupted backfill gives the same tables as one clean run (apart from
-``load_at``).  Many weeks load in one plan: one scan of their files, one
+``load_at``, and the ids of dates whose number of rows changed).  Many weeks load in one plan: one scan of their files, one
 shuffle per step, not one job per file.
 """
 
@@ -47,6 +49,14 @@ LOAD_LOG = T.StructType([
     T.StructField("date", T.DateType()),
 ])
 
+RESERVED_IDS = T.StructType([
+    T.StructField("sequence", T.StringType()),
+    T.StructField("last_id", T.LongType()),
+    T.StructField("ids", T.LongType()),
+    T.StructField("dates", T.StringType()),
+    T.StructField("reserved_at", T.TimestampType()),
+])
+
 REPORT_COLUMNS = ("date", "region", "file_name", "lines", "complete_lines", "status")
 
 # Order in which loaded lines receive ids: by batch, region and sale time.
@@ -81,6 +91,28 @@ class SalesWarehouse:
         self.serving = table("serving_orders_agg", schemas.SERVING_AGG,
                              sort_cols=("date", "region", "product_id"))
         self.load_log = table("load_log", LOAD_LOG)
+        self.reserved_ids = table("reserved_ids", RESERVED_IDS, partition_col=None)
+
+    def reserve_ids(self, table: PartitionedTable, n: int, dates: Sequence[dt.date] = ()) -> int:
+        """Reserve ``n`` ids of ``table`` and return the id before them.
+
+        Rows that replace all of ``dates`` get the ids reserved for these dates
+        before, if there were as many.  Otherwise new ids follow; they are reserved
+        before rows are written, so a load that stops leaves a gap.  Only one load
+        may run at a time.  The first reservation of a table that holds rows
+        already reads their ids once.
+        """
+        label = ",".join(map(str, sorted(dates)))
+        found = self.reserved_ids.read().where(F.col("sequence") == table.name).agg(
+            F.max("last_id"), F.max(F.when((F.col("dates") == label) & (F.col("ids") == n), F.col("last_id")))).first()
+        if label and found[1] is not None:
+            return found[1] - n
+        last = found[0] if found[0] is not None else max_id(table.read().select("id"))
+        if n:
+            mark = self.spark.createDataFrame([(table.name, last + n, n, label)],
+                                              "sequence string, last_id bigint, ids bigint, dates string")
+            self.reserved_ids.append(mark.coalesce(1).withColumn("reserved_at", F.current_timestamp()))
+        return last
 
     # -- loading ---------------------------------------------------------------
 
@@ -139,9 +171,8 @@ class SalesWarehouse:
         accepted = bounded_broadcast(accepted, known_rows=report_rows)
         gated = drop_incomplete(lines).join(accepted, "file_name")
 
-        base = max_id(self.orders.read().where(~F.col("date").isin(dates)).select("id"))
-        orders = assign_ids(gated, ORDER_ID_ORDER, base)
-        self.orders.replace_partitions(orders, dates, nonempty)
+        orders = assign_ids(gated, ORDER_ID_ORDER, lambda n: self.reserve_ids(self.orders, n, dates))
+        self.orders.replace_partitions(orders, dates, nonempty, arranged=True)
         hook("orders", dates)
 
         self.rebuild_aggregates(dates, nonempty)
@@ -170,8 +201,8 @@ class SalesWarehouse:
         dates = _dates(dates)
         stored = (orders if orders is not None else self.orders.read()).where(F.col("date").isin(dates))
         agg = aggregate_sales(stored)
-        base = max_id(self.orders_agg.read().where(~F.col("date").isin(dates)).select("id"))
-        self.orders_agg.replace_partitions(assign_ids(agg, AGG_KEYS, base), dates, nonempty)
+        numbered = assign_ids(agg, AGG_KEYS, lambda n: self.reserve_ids(self.orders_agg, n, dates))
+        self.orders_agg.replace_partitions(numbered, dates, nonempty, arranged=True)
 
     def publish(self, dates: Sequence, load_at: dt.datetime | None = None, nonempty=None) -> None:
         """Copy the aggregates of ``dates`` to the serving table, replacing those dates.

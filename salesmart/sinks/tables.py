@@ -77,23 +77,26 @@ class PartitionedTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
-    def _ordered(self, df: DataFrame) -> DataFrame:
-        """Columns by name in table order, partition column last (insert order)."""
+    def _ordered(self, df: DataFrame, arranged: bool = False) -> DataFrame:
+        """Columns by name in table order, partition column last (insert order).
+
+        Rows already ``arranged`` by partition are not shuffled again.
+        """
         cols = [c for c in self.columns if c != self.partition_col]
         if self.partition_col:
             cols.append(self.partition_col)
         out = df.select(*[F.col(c).cast(self.schema[c].dataType).alias(c) for c in cols])
         if self.sort_cols:
             out = out.repartitionByRange(*self.sort_cols).sortWithinPartitions(*self.sort_cols)
-        elif self.partition_col:
+        elif self.partition_col and not arranged:
             # Few files per partition; adaptive execution still splits a hot partition.
             out = out.hint("rebalance", self.partition_col)
         return out
 
-    def append(self, df: DataFrame) -> None:
+    def append(self, df: DataFrame, arranged: bool = False) -> None:
         """Append rows by column name; the table is created on first use."""
         self.create()
-        self._ordered(df).write.insertInto(self.name)
+        self._ordered(df, arranged).write.insertInto(self.name)
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (``df`` must not read this table)."""
@@ -108,14 +111,16 @@ class PartitionedTable:
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION (`{self.partition_col}` = {lit}) "
                        f"SELECT {select} FROM range(0)")
 
-    def replace_partitions(self, df: DataFrame, partitions: Iterable, nonempty: Iterable | None = None) -> None:
+    def replace_partitions(self, df: DataFrame, partitions: Iterable, nonempty: Iterable | None = None,
+                           arranged: bool = False) -> None:
         """Make each listed partition hold exactly the rows of ``df`` for it.
 
         Partitions with rows in ``df`` are overwritten in one dynamic write;
         listed partitions without rows are cleared.  ``nonempty`` (the
         partitions known to have rows) saves a pass over ``df``; ``df`` must
         only hold rows of listed partitions and must not read this table
-        (stage it first otherwise).
+        (stage it first otherwise).  ``arranged`` rows already lie together by
+        partition, as after ``assign_ids`` ordered by it first.
         """
         self.create()
         wanted = {_norm(p) for p in partitions}
@@ -125,7 +130,7 @@ class PartitionedTable:
         if present:
             # The frame may belong to another session (a streaming micro-batch).
             with dynamic_overwrite(self.spark), dynamic_overwrite(df.sparkSession):
-                self._ordered(df).write.insertInto(self.name, overwrite=True)
+                self._ordered(df, arranged).write.insertInto(self.name, overwrite=True)
         for value in sorted(wanted - present, key=lambda v: (v is None, str(v))):
             self.clear_partition(value)
         self.spark.catalog.refreshTable(self.name)

@@ -1,6 +1,7 @@
 """Loads, erasures and range replacements that stop part-way or meet unusual input."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.jobs.warehouse import new_warehouse
 from salesmart.plans import maintenance
@@ -72,3 +73,29 @@ def test_new_rows_fill_an_empty_range_and_other_partitions(spark):
     new = spark.createDataFrame([(2, ts("2023-09-05 00:00:00"), d(DS1)), (3, ts("2023-09-06 00:00:00"), d(DS2))], schema)
     maintenance.replace_time_range(table, "sale_time", "2023-09-04 00:00:00", "2023-09-11 00:00:00", new)
     assert sorted(r.id for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_ids_are_reserved_and_other_weeks_are_not_read(spark, monkeypatch):
+    root, wh = week_tables(spark), new_warehouse(spark, "test-ids")
+    raw, listing = read_raw_lines(spark, root), read_listing(spark, root)
+    ids = lambda: {r.date: sorted(o.id for o in wh.orders.read().where(F.col("date") == r.date).collect())
+                   for r in wh.orders.read().select("date").distinct().collect()}
+    wh.load_batches(raw, listing, [DS1])
+    assert ids() == {d(DS1): [1, 2]}
+    # the ids continue without a look at the other week's rows
+    monkeypatch.setattr("salesmart.plans.warehouse.max_id", lambda df: pytest.fail("the stored orders were read"))
+    wh.load_batches(raw, listing, [DS2])
+    wh.load_batches(raw, listing, [DS1])
+    assert ids() == {d(DS1): [1, 2], d(DS2): [3, 4]}
+    wh.load_batches(raw.where("region = 'North'"), listing, [DS1])
+    assert ids() == {d(DS1): [5], d(DS2): [3, 4]}
+    wh.load_batches(raw, listing, [DS1])
+    assert ids() == {d(DS1): [1, 2], d(DS2): [3, 4]} and wh.reserve_ids(wh.orders, 0) == 5
+
+
+def test_ids_continue_after_rows_that_were_there_before(spark):
+    root, wh = week_tables(spark), new_warehouse(spark, "test-old-ids")
+    old = spark.createDataFrame([(41, 1, "1", 1, "North", d(DS1))], "id bigint, customer_id bigint, product_id string, quantity int, region string, date date")
+    wh.orders.append(old.withColumn("sale_amount", F.lit(1)).withColumn("sale_time", F.lit(None)))
+    wh.load_batches(read_raw_lines(spark, root), read_listing(spark, root), [DS2])
+    assert sorted(r.id for r in wh.orders.read().collect()) == [41, 42, 43]
