@@ -10,7 +10,8 @@ new files in arrival order (oldest modification time first,
 2. reloads every batch date those files belong to from all lines landed for
    that date, through the warehouse's regular gate-store-aggregate-publish
    load, so a late file for an old date updates that date.  Files that landed
-   before they were listed are loaded with the first micro-batch after that.
+   before they were listed wait in a small table and are loaded with the first
+   micro-batch after that.
 
 A file's gate is decided on all of its lines that have landed.  Progress lives
 in the checkpoint folder; a restarted query continues with the files it has
@@ -28,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart import schemas
 from salesmart.plans.warehouse import SalesWarehouse
+from salesmart.session import bounded_broadcast
 from salesmart.sinks.files import CSV_READ_OPTIONS
 from salesmart.sinks.tables import PartitionedTable
 from salesmart.sources.extracts import delivered_name
@@ -45,6 +47,13 @@ def landed_lines_table(warehouse: SalesWarehouse) -> PartitionedTable:
                             f"{warehouse.location}/landed_parts", schema, partition_col=SOURCE).create()
 
 
+def waiting_files_table(warehouse: SalesWarehouse) -> PartitionedTable:
+    """Names of landed files that the listing did not hold yet."""
+    schema = T.StructType([T.StructField("file_name", T.StringType())])
+    return PartitionedTable(warehouse.spark, f"{warehouse.database}.waiting_files", f"{warehouse.location}/waiting_files",
+                            schema, partition_col=None).create()
+
+
 def read_landing_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1,
                         max_file_age: str = "1000000d") -> DataFrame:
     """New CSV files under ``landing`` as a stream of raw text lines with their source.
@@ -75,16 +84,17 @@ def apply_landed_batch(warehouse: SalesWarehouse, listing: Listing, batch: DataF
     finally:
         batch.unpersist()
     listing = listing() if callable(listing) else listing
-    # a filter on the name prunes partitions, as it is part of the partition's value
-    name = F.substring_index(SOURCE, "/", 1)
-    lines = landed.read().select(name.alias("file_name"), *schemas.CSV_LINE.fieldNames())
-    loaded = warehouse.load_log.read().where("lines > 0").select("file_name")
-    waiting = lines.select("file_name").distinct().join(loaded, "file_name", "left_anti")
-    due = (listing.where(F.col("file_name").isin([s.rpartition("/")[0] for s in sources])).select("batch_date")
-           .union(listing.join(waiting, "file_name", "left_semi").select("batch_date")))
-    dates = sorted(r.batch_date for r in due.where("batch_date is not null").distinct().collect())
+    waiting = waiting_files_table(warehouse)
+    arrived = warehouse.spark.createDataFrame([(s.rpartition("/")[0],) for s in sources], "file_name string")
+    due = waiting.stage(waiting.read().union(arrived).distinct(), "due-files")
+    listed = listing.join(bounded_broadcast(due), "file_name", "left_semi")
+    dates = sorted(r.batch_date for r in listed.select("batch_date").where("batch_date is not null").distinct().collect())
     if dates:
+        # a filter on the name prunes partitions, as it is part of the partition's value
+        name = F.substring_index(SOURCE, "/", 1)
+        lines = landed.read().select(name.alias("file_name"), *schemas.CSV_LINE.fieldNames())
         warehouse.load_batches(lines, listing, dates, min_pct=min_pct)
+    waiting.overwrite(due.join(listing, "file_name", "left_anti"))
     return dates
 
 

@@ -8,7 +8,7 @@ from salesmart.session import new_run_dir
 from salesmart.sinks.files import read_split_csv, write_split_csv
 from salesmart.sources.extracts import listing_of_folder, read_csv_extracts
 from salesmart.sources.jdbc import jdbc_options
-from salesmart.streaming.weekly import start_weekly_stream
+from salesmart.streaming.weekly import start_weekly_stream, waiting_files_table
 from tests.fixtures import FILES, RAW, d, line, ts
 
 HEADER = "customer_id,product_id,quantity,sale_amount,region,sale_time\n"
@@ -77,9 +77,11 @@ def test_stream_keeps_all_parts_and_loads_files_listed_later(spark, tmp_path):
     assert run() == {d("2023-09-12"): 3}
     (tmp_path / "landing" / "North_2023_38.csv").write_text(HEADER + SALE)
     assert run() == {d("2023-09-12"): 3}
+    assert [r.file_name for r in waiting_files_table(warehouse).read().collect()] == ["North_2023_38.csv"]
     listed.append(("North_2023_38.csv", "North", d("2023-09-19"), ts("2023-09-19 01:00:00")))
     (part / "3.csv").write_text(HEADER + SALE)
     assert run() == {d("2023-09-12"): 4, d("2023-09-19"): 1}
+    assert waiting_files_table(warehouse).read().isEmpty()
 
 
 def test_database_options():
