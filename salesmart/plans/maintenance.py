@@ -3,7 +3,8 @@
 Parquet tables have no row-level delete.  Each operation finds the
 partitions it touches, computes their new content, stages it under the
 shared folder (the new content is read from the table being replaced) and
-then replaces exactly those partitions.  Writes to two tables are not atomic
+then replaces exactly those partitions.  Staged copies are deleted at the end,
+so deleted rows are in no file any more.  Writes to two tables are not atomic
 together; rerunning the operation converges to the same result.
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import bounded_broadcast
+from salesmart.session import bounded_broadcast, working_folder
 from salesmart.sinks.tables import PartitionedTable
 
 
@@ -38,9 +39,10 @@ def rewrite_partitions(table: PartitionedTable, values: list,
     """Replace partitions ``values`` with ``transform(their current rows)``, via staging."""
     if not values:
         return
-    current = table.read().where(_in_partitions(table, values))
-    staged = table.stage(transform(current).select(*table.columns), purpose)
-    table.replace_partitions(staged, values)
+    with working_folder(table.spark):
+        current = table.read().where(_in_partitions(table, values))
+        staged = table.stage(transform(current).select(*table.columns), purpose)
+        table.replace_partitions(staged, values)
 
 
 def replace_time_range(table: PartitionedTable, ts_col: str, start: str, end: str,
@@ -53,42 +55,37 @@ def replace_time_range(table: PartitionedTable, ts_col: str, start: str, end: st
     """
     ts = F.col(ts_col)
     in_range = (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
-    rows = replacement(table.read().where(in_range)) if callable(replacement) else replacement
-    new = table.stage(rows.select(*table.columns), "range-rows")
-    touched = _partitions_where(table, in_range)
-    touched += [v for v in (r[0] for r in new.select(table.partition_col).distinct().collect()) if v not in touched]
-    rewrite_partitions(table, touched, lambda old: old.where(~in_range | ts.isNull()).unionByName(
-        new.select(*old.columns)), "range")
+    with working_folder(table.spark):
+        rows = replacement(table.read().where(in_range)) if callable(replacement) else replacement
+        new = table.stage(rows.select(*table.columns), "range-rows")
+        touched = _partitions_where(table, in_range)
+        touched += [v for v in (r[0] for r in new.select(table.partition_col).distinct().collect()) if v not in touched]
+        rewrite_partitions(table, touched, lambda old: old.where(~in_range | ts.isNull()).unionByName(
+            new.select(*old.columns)), "range")
 
 
 def cascade_delete(parents: PartitionedTable, children: PartitionedTable, parent_key: str,
-                   child_key: str, predicate: Column) -> DataFrame:
-    """Delete parents matching ``predicate`` together with all their children.
+                   child_key: str, predicate: Column) -> int:
+    """Delete parents matching ``predicate`` together with all their children; return how many keys went.
 
-    Returns the deleted parent keys.  The key set is materialised first; it
-    is broadcast when counted small, otherwise the anti joins shuffle by key.
+    The key set is materialised first; it is broadcast when counted small,
+    otherwise the anti joins shuffle by key.
     """
-    doomed = (parents.read().where(predicate).select(F.col(parent_key).alias("_key"))
-              .where(F.col("_key").isNotNull()).distinct())
-    doomed = parents.stage(doomed, "doomed-keys")
-    n = doomed.count()
-    keys = bounded_broadcast(doomed, known_rows=n)
-    if n == 0:
-        return doomed.withColumnRenamed("_key", parent_key)
-    child_parts = [r[0] for r in children.read().join(keys, F.col(child_key) == F.col("_key"), "left_semi")
+    with working_folder(parents.spark):
+        doomed = parents.stage(parents.read().where(predicate).select(F.col(parent_key).alias("_key"))
+                               .where(F.col("_key").isNotNull()).distinct(), "doomed-keys")
+        n = doomed.count()
+        if n == 0:
+            return 0
+        keys = bounded_broadcast(doomed, known_rows=n)
+        touched = [r[0] for r in children.read().join(keys, F.col(child_key) == F.col("_key"), "left_semi")
                    .select(children.partition_col).distinct().collect()]
-    parent_parts = _partitions_where(parents, predicate)
-
-    def drop_children(rows: DataFrame) -> DataFrame:
-        return rows.join(keys, F.col(child_key) == F.col("_key"), "left_anti")
-
-    def drop_parents(rows: DataFrame) -> DataFrame:
-        return rows.join(keys, F.col(parent_key) == F.col("_key"), "left_anti")
-
-    # both results are staged before either table changes; parents go last, so a rerun still finds them
-    left = [(table, parts, table.stage(drop(table.read().where(_in_partitions(table, parts))).select(*table.columns), name))
-            for table, parts, drop, name in ((children, child_parts, drop_children, "cascade-children"),
-                                             (parents, parent_parts, drop_parents, "cascade-parents")) if parts]
-    for table, parts, staged in left:
-        table.replace_partitions(staged, parts)
-    return doomed.withColumnRenamed("_key", parent_key)
+        # both results are staged before either table changes; parents go last, so a rerun still finds them
+        left = []
+        for table, key, parts in ((children, child_key, touched), (parents, parent_key, _partitions_where(parents, predicate))):
+            if parts:
+                rows = table.read().where(_in_partitions(table, parts)).join(keys, F.col(key) == F.col("_key"), "left_anti")
+                left.append((table, parts, table.stage(rows.select(*table.columns), "cascade")))
+        for table, parts, staged in left:
+            table.replace_partitions(staged, parts)
+        return n

@@ -27,12 +27,13 @@ from pyspark.sql import types as T
 
 from salesmart import schemas
 from salesmart.functions.codes import SALES_REGIONS
+from salesmart.functions.parsing import parse_long
 from salesmart.operators.aggregates import AGG_KEYS, aggregate_sales
 from salesmart.operators.ids import assign_ids, max_id
 from salesmart.operators.quality import (ACCEPTED, MIN_COMPLETE_PCT, drop_incomplete,
                                          file_line_counts, report_from_counts)
 from salesmart.plans.maintenance import rewrite_partitions
-from salesmart.session import bounded_broadcast, cut_lineage
+from salesmart.session import bounded_broadcast, cut_lineage, working_folder
 from salesmart.sinks.tables import PartitionedTable
 from salesmart.sources.extracts import parse_lines
 
@@ -140,7 +141,8 @@ class SalesWarehouse:
             self.load_log.replace_partitions(self.load_log.read(), done & set(wanted), set())
         size = chunk_weeks or max(len(todo), 1)
         for i in range(0, len(todo), size):
-            self._load_chunk(raw, listing, todo[i:i + size], min_pct, regions, publish, on_step)
+            with working_folder(self.spark):
+                self._load_chunk(raw, listing, todo[i:i + size], min_pct, regions, publish, on_step)
         return self.report(wanted).where(F.col("region").isin(list(regions)))
 
     def _load_chunk(self, raw: DataFrame, listing: DataFrame, dates: list[dt.date], min_pct: float,
@@ -231,26 +233,39 @@ class SalesWarehouse:
     # -- deletes ---------------------------------------------------------------
 
     def erase_customers(self, customer_ids: DataFrame, customers: PartitionedTable | None = None,
-                        customer_key: str = "id") -> list[dt.date]:
+                        customer_key: str = "id", landed: PartitionedTable | None = None) -> list[dt.date]:
         """Remove the given customers, their orders, and rebuild every date their orders touched.
 
         ``customer_ids`` has one column ``customer_id``.  When a
         ``customers`` table is given, those customers are deleted from it
-        too.  Only touched partitions are rewritten, each from a staged copy.
+        too, and from ``landed``, a table of raw extract lines, their lines.
+        Only touched partitions are rewritten, each from a staged copy, and these
+        copies are deleted at the end: no file of the warehouse holds an erased row.
         What is derived from orders is replaced before the orders, and these
         before the customers, so a rerun after a stop still finds what is left
         to do.  Published dates are published again.
         Gate decisions are not revisited.  Returns the affected dates.
         """
-        ids = customer_ids.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-        ids = self.orders.stage(ids, "erased-ids")
-        n_ids = ids.count()
-        small_ids = bounded_broadcast(ids, known_rows=n_ids)
+        with working_folder(self.spark):
+            ids = customer_ids.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+            ids = self.orders.stage(ids, "erased-ids")
+            n_ids = ids.count()
+            dates = self._erase_orders(bounded_broadcast(ids, known_rows=n_ids))
+            for table, key in ((landed, parse_long("customer_id")), (customers, F.col(customer_key))):
+                if table is not None and n_ids:
+                    keyed = bounded_broadcast(ids.withColumnRenamed("customer_id", "_erased"), known_rows=n_ids)
+                    match = key == F.col("_erased")
+                    parts = [r[0] for r in table.read().join(keyed, match, "left_semi")
+                             .select(table.partition_col).distinct().collect()]
+                    rewrite_partitions(table, parts, lambda rows: rows.join(keyed, match, "left_anti"), "erase")
+        return dates
+
+    def _erase_orders(self, ids: DataFrame) -> list[dt.date]:
         orders = self.orders.read()
-        dates = sorted(r.date for r in orders.select("date", "customer_id").join(small_ids, "customer_id", "left_semi")
+        dates = sorted(r.date for r in orders.select("date", "customer_id").join(ids, "customer_id", "left_semi")
                        .select("date").distinct().collect())
         if dates:
-            kept = orders.where(F.col("date").isin(dates)).join(small_ids, "customer_id", "left_anti")
+            kept = orders.where(F.col("date").isin(dates)).join(ids, "customer_id", "left_anti")
             staged = self.orders.stage(kept, "erase-orders")
             published = self.serving.read().where(F.col("date").isin(dates)).select("date").distinct()
             published = [r.date for r in published.collect()]
@@ -258,10 +273,4 @@ class SalesWarehouse:
             if published:
                 self.publish(published)
             self.orders.replace_partitions(staged, dates)
-        if customers is not None and n_ids:
-            keyed = bounded_broadcast(ids.withColumnRenamed("customer_id", customer_key), known_rows=n_ids)
-            parts = [r[0] for r in customers.read().join(keyed, customer_key, "left_semi")
-                     .select(customers.partition_col).distinct().collect()]
-            rewrite_partitions(customers, parts, lambda rows: rows.join(keyed, customer_key, "left_anti"),
-                               "erase-customers")
         return dates

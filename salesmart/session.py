@@ -7,7 +7,9 @@ in defaults where a setting is unset, as in local runs and tests.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +73,37 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/salesmart-runs/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_working: list[str] = []
+
+
+@contextlib.contextmanager
+def working_folder(spark: SparkSession) -> Iterator[str]:
+    """A fresh folder for the staged copies and checkpoints of one operation, deleted when it ends.
+
+    Results must be written by then: a frame that reads from the folder can't be
+    used afterwards.  It lies in the shared folder, so an executor may be lost meanwhile.
+    """
+    shared_dir(spark)
+    context = spark.sparkContext
+    # Spark adds a folder of its own to the one that it is given
+    before = context.getCheckpointDir().rstrip("/").rpartition("/")[0]
+    folder = new_run_dir(spark, "work")
+    context.setCheckpointDir(folder)
+    _working.append(folder)
+    try:
+        yield folder
+    finally:
+        _working.remove(folder)
+        context.setCheckpointDir(before)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def staging_path(spark: SparkSession, purpose: str) -> str:
+    """A fresh path for a staged copy, in the innermost :func:`working_folder` if there is one."""
+    return f"{_working[-1]}/{purpose}-{uuid.uuid4().hex[:12]}" if _working else new_run_dir(spark, purpose)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (survives executor loss)."""
     shared_dir(df.sparkSession)

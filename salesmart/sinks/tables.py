@@ -17,14 +17,13 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
-import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.session import shared_dir
+from salesmart.session import staging_path
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -142,7 +141,7 @@ class PartitionedTable:
         the staged copy also cuts the lineage, so a lost executor does not
         recompute from a half-replaced table.
         """
-        path = f"{shared_dir(self.spark)}/salesmart-staging/{purpose}-{uuid.uuid4().hex[:12]}"
+        path = staging_path(self.spark, purpose)
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart import schemas
 from salesmart.plans.warehouse import SalesWarehouse
-from salesmart.session import bounded_broadcast
+from salesmart.session import bounded_broadcast, working_folder
 from salesmart.sinks.files import CSV_READ_OPTIONS
 from salesmart.sinks.tables import PartitionedTable
 from salesmart.sources.extracts import delivered_name
@@ -84,17 +84,18 @@ def apply_landed_batch(warehouse: SalesWarehouse, listing: Listing, batch: DataF
     finally:
         batch.unpersist()
     listing = listing() if callable(listing) else listing
-    waiting = waiting_files_table(warehouse)
-    arrived = warehouse.spark.createDataFrame([(s.rpartition("/")[0],) for s in sources], "file_name string")
-    due = waiting.stage(waiting.read().union(arrived).distinct(), "due-files")
-    listed = listing.join(bounded_broadcast(due), "file_name", "left_semi")
-    dates = sorted(r.batch_date for r in listed.select("batch_date").where("batch_date is not null").distinct().collect())
-    if dates:
-        # a filter on the name prunes partitions, as it is part of the partition's value
-        name = F.substring_index(SOURCE, "/", 1)
-        lines = landed.read().select(name.alias("file_name"), *schemas.CSV_LINE.fieldNames())
-        warehouse.load_batches(lines, listing, dates, min_pct=min_pct)
-    waiting.overwrite(due.join(listing, "file_name", "left_anti"))
+    with working_folder(warehouse.spark):
+        waiting = waiting_files_table(warehouse)
+        arrived = warehouse.spark.createDataFrame([(s.rpartition("/")[0],) for s in sources], "file_name string")
+        due = waiting.stage(waiting.read().union(arrived).distinct(), "due-files")
+        listed = listing.join(bounded_broadcast(due), "file_name", "left_semi")
+        dates = sorted(r.batch_date for r in listed.select("batch_date").where("batch_date is not null").distinct().collect())
+        if dates:
+            # a filter on the name prunes partitions, as it is part of the partition's value
+            name = F.substring_index(SOURCE, "/", 1)
+            lines = landed.read().select(name.alias("file_name"), *schemas.CSV_LINE.fieldNames())
+            warehouse.load_batches(lines, listing, dates, min_pct=min_pct)
+        waiting.overwrite(due.join(listing, "file_name", "left_anti"))
     return dates
 
 

@@ -1,10 +1,14 @@
 """Loads, erasures and range replacements that stop part-way or meet unusual input."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.jobs.warehouse import new_warehouse
 from salesmart.plans import maintenance
+from salesmart.schemas import RAW_LINE
+from salesmart.session import cut_lineage, shared_dir, working_folder
 from salesmart.sinks.tables import PartitionedTable
 from salesmart.sources.extracts import read_listing, read_raw_lines
 from tests.fixtures import FILES, RAW, d, line, ts, write_tables
@@ -99,3 +103,33 @@ def test_ids_continue_after_rows_that_were_there_before(spark):
     wh.orders.append(old.withColumn("sale_amount", F.lit(1)).withColumn("sale_time", F.lit(None)))
     wh.load_batches(read_raw_lines(spark, root), read_listing(spark, root), [DS2])
     assert sorted(r.id for r in wh.orders.read().collect()) == [41, 42, 43]
+
+
+def test_no_file_holds_an_erased_row(spark):
+    """Neither the tables nor staged copies and checkpoints keep the erased customer's product."""
+    rows = [line("a.csv", str(i), product_id="SKU-OF-ERASED" if i == 1 else "00123") for i in (1, 2)]
+    files = [("a.csv", "North", d(DS1), ts(f"{DS1} 01:00:00"))]
+    root = write_tables(spark, order_extracts=(rows, RAW), extract_files=(files, FILES))
+    wh = new_warehouse(spark, "test-no-trace")
+    landed = PartitionedTable(spark, f"{wh.database}.landed", f"{wh.location}/landed", RAW_LINE, "file_name").create()
+    landed.append(read_raw_lines(spark, root))
+    wh.load_batches(landed.read(), read_listing(spark, root), [DS1])
+
+    def traces():
+        found = [os.path.join(folder, name) for place in (shared_dir(spark), spark.sparkContext.getCheckpointDir())
+                 for folder, _, names in os.walk(place.removeprefix("file:")) for name in names]
+        return {path for path in found if b"SKU-OF-ERASED" in open(path, "rb").read()}
+
+    assert traces() and all("/work-" not in path for path in traces())
+    wh.erase_customers(spark.createDataFrame([(1,)], "customer_id bigint"), landed=landed)
+    assert not traces()
+    assert [r.product_id for r in wh.serving.read().collect()] == ["00123"] and landed.read().count() == 1
+
+
+def test_the_working_folder_goes_and_the_checkpoint_folder_returns(spark):
+    before = os.path.dirname(spark.sparkContext.getCheckpointDir() or shared_dir(spark) + "/checkpoints/x")
+    with pytest.raises(Stopped), working_folder(spark) as folder:
+        assert cut_lineage(spark.range(3)).count() == 3 and os.path.isdir(folder.removeprefix("file:"))
+        raise Stopped
+    assert not os.path.exists(folder.removeprefix("file:"))
+    assert os.path.dirname(spark.sparkContext.getCheckpointDir()) == before
