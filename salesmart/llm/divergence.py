@@ -12,6 +12,7 @@ The references come from all documents of the corpus, by their language.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.llm.text import SPACE, TextBlock, combine, free_name, map_text, mix, signed
+from salesmart.llm.text import SPACE, TextBlock, combine, free_name, map_text, mix, signed, stored
+from salesmart.session import bounded_broadcast
 from salesmart.sources.tables import read_table
 
 SYMBOLS = b"#*$%&|<>"
@@ -53,7 +55,7 @@ class QualityLimits:
     max_repeat_percent: int = 50
     repeat_window: int = 3
     common_words: int = 100
-    max_languages: int = 64
+    nearest_of: int = 64
     max_class_distance: float = 0.3
     max_word_distance: float = 0.5
     max_distance_sum: float = 0.62
@@ -69,6 +71,14 @@ class Reference:
     shares: np.ndarray
 
 
+class References(NamedTuple):
+    """``shared``: the largest languages, also compared with texts of unknown language; ``others``: a table
+    of ``language, histogram`` for all further ones."""
+
+    shared: list[Reference]
+    others: DataFrame
+
+
 def class_counts(block: TextBlock) -> np.ndarray:
     """Characters of each row by class."""
     row = np.repeat(np.arange(block.rows), np.diff(block.bounds))
@@ -77,14 +87,14 @@ def class_counts(block: TextBlock) -> np.ndarray:
 
 
 def language_references(docs: DataFrame, text: str = "text", language: str = "lang",
-                        limits: QualityLimits = QualityLimits()) -> list[Reference]:
+                        limits: QualityLimits = QualityLimits()) -> References:
     """Histograms of each language over all its documents.
 
     The share of a character class is the median over the documents that are
     read together, averaged over all of those runs, so junk does not shift it.
-    At most ``max_languages`` languages (those with the most words) times
-    ``common_words`` words reach the driver.  Rows without a language are left
-    out here.
+    The ``nearest_of`` languages with the most words reach the driver, with
+    ``common_words`` words each; those of all others stay in a table.  Rows without
+    a language are left out here.
     """
 
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -112,23 +122,32 @@ def language_references(docs: DataFrame, text: str = "text", language: str = "la
               .groupBy("language", "kind", "key").agg(F.sum("n").alias("n")))
     ranked = counts.withColumn("place", F.row_number().over(
         Window.partitionBy("language", "kind").orderBy(F.desc("n"), "key"))).where(F.col("place") <= limits.common_words)
-    size = F.max(F.when(F.col("kind") == 2, F.col("n"))).over(Window.partitionBy("language"))
-    rows = (ranked.withColumn("size", size).orderBy(F.desc("size"), "language", "kind", "place")
-            .limit(limits.max_languages * (limits.common_words + N_CLASSES + 1)).collect())
-    found: dict[str, dict] = {}
-    for r in rows:
-        found.setdefault(r["language"], {0: [], 1: [], 2: []})[r["kind"]].append((r["key"], r["n"]))
-    references = []
-    for name, kinds in list(found.items())[:limits.max_languages]:
-        classes = np.zeros(N_CLASSES)
-        for key, n in kinds[0]:
+    # at most common_words + N_CLASSES + 1 rows a language
+    histograms = stored(ranked.groupBy("language").agg(
+        F.max(F.when(F.col("kind") == 2, F.col("n"))).alias("size"),
+        F.array_sort(F.collect_list(F.struct("kind", "key", "n"))).alias("histogram")), "language-histograms")
+    largest = histograms.orderBy(F.desc("size"), "language").limit(limits.nearest_of).collect()
+    shared = [r for r in (reference(row.language, row.histogram) for row in largest) if r]
+    others = histograms.where(~F.col("language").isin([row.language for row in largest])).select("language", "histogram")
+    return References(shared, others)
+
+
+def reference(language: str, histogram: list) -> Reference | None:
+    """A language's reference from rows of ``kind, key, n``; none if all its texts are short."""
+    classes, words = np.zeros(N_CLASSES), {}
+    total = 1
+    for kind, key, n in histogram:
+        if kind == 0:
             classes[key] = n
-        if kinds[1] and classes.any():
-            words = np.array([k for k, _ in kinds[1]], np.int64).view(np.uint64)
-            shares = np.array([n for _, n in kinds[1]]) / kinds[2][0][1]
-            order = np.argsort(words)
-            references.append(Reference(name, classes / classes.sum(), words[order], shares[order]))
-    return references
+        elif kind == 1:
+            words[key] = n
+        else:
+            total = n
+    if not words or not classes.any():
+        return None
+    keys, counts = np.array(list(words), np.int64).view(np.uint64), np.array(list(words.values()))
+    order = np.argsort(keys)
+    return Reference(language, classes / classes.sum(), keys[order], counts[order] / total)
 
 
 def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -141,15 +160,15 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 
 def _distances(block: TextBlock, words: np.ndarray, firsts: np.ndarray, language: list[str | None],
-               references: list[Reference]) -> tuple[np.ndarray, np.ndarray]:
-    """Class and word distance of each row from its language, or from the nearest one if that is unknown."""
+               shared: list[Reference], own: list[Reference]) -> tuple[np.ndarray, np.ndarray]:
+    """Class and word distance of each row from its language, or from the nearest ``shared`` one if that is unknown."""
     classes, n_words = class_counts(block).astype(float), np.diff(firsts)
     classes /= np.maximum(classes.sum(axis=1, keepdims=True), 1)
     row = np.repeat(np.arange(block.rows), n_words)
-    known = {r.language for r in references}
+    known = {r.language for r in (*shared, *own)}
     by_class, by_word = np.full(block.rows, np.inf), np.full(block.rows, np.inf)
-    for ref in references:
-        rows = np.array([x == ref.language or x not in known for x in language], bool)
+    for i, ref in enumerate((*shared, *own)):
+        rows = np.array([x == ref.language or (i < len(shared) and x not in known) for x in language], bool)
         if not rows.any():
             continue
         place = np.minimum(np.searchsorted(ref.words, words), len(ref.words) - 1)
@@ -195,7 +214,7 @@ MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bi
             "class_distance double, word_distance double, base_failed boolean, kept boolean")
 
 
-def judge_quality(docs: DataFrame, references: list[Reference], text: str = "text", language: str = "lang",
+def judge_quality(docs: DataFrame, references: References, text: str = "text", language: str = "lang",
                   limits: QualityLimits = QualityLimits(), into: str = "quality") -> DataFrame:
     """All rows and columns of ``docs`` with a struct column ``into`` of measures and verdict.
 
@@ -208,14 +227,22 @@ def judge_quality(docs: DataFrame, references: list[Reference], text: str = "tex
     measures = T.StructType.fromDDL(MEASURES)
     fields = measures.names
     schema = T.StructType(docs.schema.fields + [T.StructField(into, measures)])
-    at_text, at_lang = docs.columns.index(text), docs.columns.index(language)
+    at_text, at_lang, columns = docs.columns.index(text), docs.columns.index(language), len(docs.columns)
+    code, histogram, shared = free_name(docs, "code"), free_name(docs, "histogram"), references.shared
+    # a row of another language brings its reference along; a reference takes about 2 KB
+    others = bounded_broadcast(references.others.toDF(code, histogram), max_rows=10_000)
+    docs = docs.join(others, F.col(language).cast("string") == F.col(code), "left").select(*docs.columns, histogram)
 
     def judge(part: pa.RecordBatch) -> pa.RecordBatch:
         block = TextBlock(part.column(at_text))
         starts, ends, firsts = block.words()
         words, n_words = block.hash_spans(starts, ends), np.diff(firsts)
         lines, repeated = _repeats(block, words, firsts, limits.repeat_window)
-        c, w = _distances(block, words, firsts, part.column(at_lang).cast(pa.string()).to_pylist(), references)
+        languages, found = part.column(at_lang).cast(pa.string()).to_pylist(), {}
+        for i in np.flatnonzero(part.column(columns).is_valid()):
+            if languages[i] not in found:
+                found[languages[i]] = reference(languages[i], [r.values() for r in part.column(columns)[i].as_py()])
+        c, w = _distances(block, words, firsts, languages, shared, [r for r in found.values() if r])
         c, w = (np.where(np.isfinite(x), x, 0) for x in (c, w))
         failed = (n_words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * n_words)
         c_far, w_far = n_words >= limits.class_min_words, n_words >= limits.word_min_words
@@ -223,8 +250,8 @@ def judge_quality(docs: DataFrame, references: list[Reference], text: str = "tex
                | (c_far & w_far & (c + w > limits.max_distance_sum)))
         values = [n_words, block.per_row(~SPACE[block.data] & (CLASS_OF[block.data] != 10)),
                   block.per_row(CLASS_OF[block.data] == 6), lines, repeated, c, w, failed, ~failed & ~far]
-        return pa.record_batch([*part.columns, pa.StructArray.from_arrays([pa.array(x) for x in values], fields)],
-                               names=[*part.schema.names, into])
+        return pa.record_batch([*part.columns[:columns], pa.StructArray.from_arrays([pa.array(x) for x in values], fields)],
+                               names=schema.names)
 
     return map_text(docs, text, judge, schema)
 
