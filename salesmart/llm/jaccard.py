@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from salesmart.llm.graph import components, neighbourhoods
-from salesmart.llm.text import TextBlock, free_name, map_text, mix, send_package, shingles, signed, stored
+from salesmart.llm.text import TextBlock, free_name, map_text, mix, release_shuffles, send_package, shingles, signed, stored
 from salesmart.session import bounded_broadcast, cut_lineage
 from salesmart.sources.tables import read_table
 
@@ -172,9 +172,11 @@ def similar_classes(texts: DataFrame, classes: DataFrame, percent: int = PERCENT
     the ``key`` of each class and one ``id`` that has its text.
     """
     partners = cut_lineage(_with_partners(texts.select("text"), percent, size).join(classes, "key"))
+    release_shuffles(texts.sparkSession)
     chosen = texts.join(bounded_broadcast(partners), ["key", "id"], "left_semi").select("key", "text")
     sets = stored(_class_sets(chosen, size).dropDuplicates(["key"]), "ngram-sets")
     prefixes = stored(_prefixes(sets, percent), "ngram-prefixes")
+    release_shuffles(texts.sparkSession)
 
     # compare all classes that share a prefix n-gram with one of them: first the one with the fewest n-grams of its
     # own, as the original of many altered copies has, then any
@@ -192,6 +194,7 @@ def similar_classes(texts: DataFrame, classes: DataFrame, percent: int = PERCENT
         groups = components(links) if number == LEADER_ROUNDS - 1 else neighbourhoods(links)
         known = stored(prefixes.join(groups.withColumnRenamed("node", "key"), "key", "left")
                        .withColumn("component", F.coalesce("component", "key")), "ngram-groups")
+        release_shuffles(texts.sparkSession)
 
     # then whatever shares an n-gram and is not connected: the largest group of an n-gram is joined with the
     # others only
