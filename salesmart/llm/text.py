@@ -205,15 +205,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of steps whose result is stored.
-
-    It does so once the driver's JVM finds their frames unused, which an idle driver
-    rarely looks for; a long job would keep the files of all its steps until the end.
-    """
-    spark._jvm.java.lang.System.gc()
-
-
 def count_keys(df: DataFrame, column: str, keys_of: Callable[[pa.RecordBatch], np.ndarray],
                at_once: int = 4_000_000) -> DataFrame:
     """``(key, n)``: how often ``keys_of`` gives each 64-bit key over all rows, summed in the tasks first."""
