@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import MONEY_SUM
-from salesmart.operators.quality import MIN_COMPLETE_PCT, gated_rollup, is_complete, over_complete
+from salesmart.operators.quality import MIN_COMPLETE_PCT, gated_rollup, over_complete
 
 AGG_KEYS = ("date", "region", "product_id")
 
@@ -36,22 +36,6 @@ def aggregate_sales(lines: DataFrame, by: Sequence[str] = AGG_KEYS) -> DataFrame
     return _finish(agg, by, "_n")
 
 
-def file_grain_sales(lines: DataFrame) -> DataFrame:
-    """Per (file_name, region, product_id): all lines, complete lines and their sums.
-
-    One pass over the lines yields both the gate counts and the sales totals;
-    map-side partial aggregation keeps the shuffle to one row per group and
-    task, so a hot product or region does not skew it.
-    """
-    complete = is_complete()
-    return lines.groupBy("file_name", "region", "product_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(complete).alias("complete_lines"),
-        F.sum(F.when(complete, F.col("quantity"))).alias("quantity"),
-        F.sum(F.when(complete, F.col("sale_amount"))).alias("sale_amount"),
-    )
-
-
 def gated_weekly_sales(lines: DataFrame, listing: DataFrame, min_pct: float = MIN_COMPLETE_PCT,
                        listing_rows: int | None = None, by: Sequence[str] = AGG_KEYS) -> DataFrame:
     """The weekly aggregate over complete lines of accepted files.

@@ -7,10 +7,6 @@ from tests.oracle import assert_same, duck
 
 MODULES = (sales, extracts, customers, history, sampling, warehouse)
 
-# Jobs that load the whole warehouse several times; checked on one folder only.
-HEAVY = {"resume_interrupted_backfill", "incremental_new_files_load", "customer_erasure_rebuild",
-         "backfill_weeks", "cascade_delete_customers"}
-
 
 def _cases():
     for module in MODULES:
@@ -33,7 +29,5 @@ def test_every_sql_has_a_job():
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, data_dir, folder, name, job, sql):
-    if folder == "odd" and name in HEAVY:
-        pytest.skip("checked on sf0.001")
     root = f"{data_dir}/{folder}"
     assert_same(job(spark, root), duck(root), sql)
