@@ -206,8 +206,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def count_keys(df: DataFrame, column: str, keys_of: Callable[[pa.RecordBatch], np.ndarray],
-               at_once: int = 4_000_000) -> DataFrame:
-    """``(key, n)``: how often ``keys_of`` gives each 64-bit key over all rows, summed in the tasks first."""
+               at_once: int = 4_000_000, partitions: int | None = None) -> DataFrame:
+    """``(key, n)``: how often ``keys_of`` gives each 64-bit key over all rows, summed in the tasks first.
+
+    The result is dealt by key over ``partitions`` parts, if given.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -226,7 +229,9 @@ def count_keys(df: DataFrame, column: str, keys_of: Callable[[pa.RecordBatch], n
             yield counted()
 
     send_package(df.sparkSession)
-    return df.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    found = df.mapInArrow(run, "key bigint, n bigint")
+    found = found.repartition(partitions, "key") if partitions else found
+    return found.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def signed(values: np.ndarray) -> pa.Array:

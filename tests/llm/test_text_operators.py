@@ -98,6 +98,27 @@ def test_katz_sums_to_one_and_base_scores(docs, texts, nothing):
     assert katz.score(empty, *katz.train(empty)).count() == 0
 
 
+def test_katz_pairs_in_the_table_count_as_those_held_by_tasks(docs, texts):
+    train = docs.where("doc_id % 3 <> 0")
+    split = {i: (t or "").lower().split() for i, t in texts.items()}
+    wanted = docs.selectExpr("doc_id", "text", "doc_id % 3 = 0 held_out")
+    scores = lambda found: {r["doc_id"]: r["score"] for r in katz.score(wanted, *found).collect()}
+    held = katz.train(train, most=50)
+    model, table = katz.train(train, most=50, most_pairs=1)
+    assert len(model.pairs) == 0 and len(held[0].pairs) > 0 and model.classes > 1
+    assert scores((model, table)) == pytest.approx(scores(held), rel=1e-5)
+    # by hand: every history's distribution sums to one over all classes and common words
+    n = {r["key"]: r["n"] for r in table.where("key >= 0").collect()}
+    assert sum(n.values()) == sum(len(s) + 1 for i, s in [*split.items(), (1, split[1])] if i % 3)
+    every = np.arange(model.start)
+    for history in (0, 1, model.classes, model.start):
+        keys = katz.pair_keys(np.full(len(every), history), every).astype(np.int64)
+        seen = np.array([n.get(k, 0) for k in keys.tolist()])
+        kept = katz.discounted(seen, model.pair_discounts) / model.sizes[history]
+        backed_off = 10 ** (model.weights[history] + model.single[every])
+        assert np.where(seen > 0, kept, backed_off).sum() == pytest.approx(1)
+
+
 def test_quality_measures(docs, texts, nothing):
     judged = divergence.judge_quality(docs, divergence.language_references(docs))
     rows = {r["doc_id"]: r["quality"] for r in judged.collect()}
