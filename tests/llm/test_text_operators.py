@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from itertools import combinations
 
@@ -210,6 +211,31 @@ def test_page_text(spark):
     assert {r["text"] for r in html.extract_text(pages).collect()} == {f"Text {i}" for i in range(25)}
 
 
+def test_templates_without_telling_names(spark):
+    """Made-up pages whose parts have no telling names."""
+    page = lambda i: (f"<div class=q1>Buy our mugs</div><div class=q2><h2>Summary</h2><div class=q3><p>Text {i}</p>"
+                      f"<p>We thank all readers.</p></div><div class=q4><p>Write to us</p></div></div>")
+    rows = [(i, f"http://c.org/{i}", page(i)) for i in range(8)] + [(6, "http://c.org/6", page(6))]
+    odd = [(90, "http://c.org/90", None), (91, "http://c.org/91", ""), (92, "http://c.org/92", "<h1>Not found</h1>")]
+    table = spark.createDataFrame(rows + odd, "page_id long, url string, html string").selectExpr(
+        "*", "'x' template", "1 host", "2 text")
+    found = html.extract_text(table)
+    assert found.columns == ["page_id", "url", "html", "template", "host", "text"]
+    assert sorted((r["page_id"], r["text"]) for r in found.collect()) == sorted(
+        [(i, f"Summary\nText {i}\nWe thank all readers.") for i, _, _ in rows] + [(90, ""), (91, ""), (92, "Not found")])
+    assert html.extract_text(table.where("false")).count() == 0
+
+
+def test_broken_pages_take_linear_time():
+    """Made-up markup: unclosed tags and quotes, stray end tags."""
+    script = "<p>a</p><script>if (a<b && \"it's\") x</script><p title='>'>b</p>"
+    assert html.main_text(script) == "a\nb"
+    started = time.monotonic()
+    for broken in ("<div class='a' " * 70_000, "<div>" * 100_000 + "</x>" * 100_000, "<a '\">" * 150_000, "<!" * 500_000):
+        html.main_text(broken)
+    assert time.monotonic() - started < 30
+
+
 def test_urls(spark):
     rules = (("block", "net", "/"), ("allow", "example.net", "/en/"))
     pages = spark.createDataFrame([(1, "http://a.Example.net/en/1"), (2, "http://example.net/de"), (3, None), (4, "no"),
