@@ -109,7 +109,8 @@ def test_katz_pairs_in_the_table_count_as_those_held_by_tasks(docs, texts):
     assert len(model.pairs) == 0 and len(held[0].pairs) > 0 and model.classes > 1
     assert scores((model, table)) == pytest.approx(scores(held), rel=1e-5)
     # by hand: every history's distribution sums to one over all classes and common words
-    n = {r["key"]: r["n"] for r in table.where("key >= 0").collect()}
+    counts = katz.each_bucket(table, lambda keys, n: [keys, n], "key bigint, n bigint")
+    n = {r["key"]: r["n"] for r in counts.where("key >= 0").collect()}
     assert sum(n.values()) == sum(len(s) + 1 for i, s in [*split.items(), (1, split[1])] if i % 3)
     every = np.arange(model.start)
     for history in (0, 1, model.classes, model.start):
