@@ -11,7 +11,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from salesmart.llm import benchmarks, divergence, html, jaccard, katz, packing, passages, templates, tokens, urls
+from salesmart.llm import benchmarks, divergence, html, jaccard, katz, packing, passages, templates, text, tokens, urls
 
 DOCS = "doc_id bigint, text string, lang string, key string, row bigint"
 needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
@@ -82,6 +82,31 @@ def test_repeated_passages_equal_all_strings(docs, texts, nothing):
     assert passages.remove_repeats(nothing).count() == 0
 
 
+def test_only_pieces_that_differ_at_a_shared_anchor_are_compared():
+    # piece 1 is in three groups, 2 and 3 share an anchor, 4 stands alone, 5 and 6 are in one document only
+    rows = [(10, 1, 0, 7), (10, 1, 1, 5), (10, 1, 2, 9), (20, 2, 0, 4), (20, 3, 1, 6), (20, 3, 1, 8), (20, 3, 2, 8),
+            (30, 4, 0, 1), (40, 5, 0, 2), (40, 6, 0, 2)]
+    anchor, key, group, low = (np.array(c) for c in zip(*rows))
+    told = passages.settle(anchor.astype(np.uint64), key.astype(np.uint64), group, low)
+    assert sorted(zip(*(c.tolist() for c in told))) == [
+        (0, 1, True), (0, 2, False), (1, 3, False), (2, 1, True), (2, 3, True)]
+
+
+def test_shuffle_files_go_when_a_result_is_stored(spark):
+    files = lambda: {f for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+                     .getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before = files()
+    assert text.stored(spark.range(100_000).repartition(4, "id"), "numbers").count() == 100_000
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    assert spark.conf.get(setting) == "false"
+    for _ in range(50):
+        left = [f for f in files() - before if f.endswith(".data") and os.path.getsize(f) > 1000]
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left
+
+
 def test_katz_sums_to_one_and_base_scores(docs, texts, nothing):
     model, counts = katz.train(docs.where("doc_id % 3 <> 0"))
     every = np.arange(len(model.words) + 1)
