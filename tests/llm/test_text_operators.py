@@ -9,6 +9,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesmart.llm import benchmarks, divergence, html, jaccard, katz, packing, passages, templates, text, tokens, urls
@@ -107,6 +108,21 @@ def test_shuffle_files_go_when_a_result_is_stored(spark):
     assert not left
 
 
+def test_looked_up_pairs_make_one_row_for_each_parcel(docs):
+    model, counts = katz.train(docs, most_pairs=1)
+    bucket = next(b for b in counts.toArrow().to_batches() if b.num_rows).slice(0, 1)
+    keys = katz.unpack(bucket["keys"], ordered=True)[:6]
+    # six texts ask for one key each
+    parcel = katz.deal(np.zeros(6, np.int64), keys, np.arange(6), np.ones(6, np.int64))
+    schema = pa.schema([("part", pa.int64()), ("keys", pa.binary()), ("rows", pa.binary()), ("times", pa.binary()),
+                        *((c, pa.bool_() if c == "held_out" else pa.float64() if "score" in c else pa.int64())
+                          for c in (c.split()[0] for c in katz.SUMS.split(", ")))])
+    asked = pa.Table.from_pylist([{"part": 0, **dict(zip(("keys", "rows", "times"), (c[0].as_py() for c in parcel[1:])))}],
+                                 schema)
+    found = katz.looked_up(model, asked, pa.Table.from_batches([bucket])).to_pylist()
+    assert [r["rows"] for r in found] == [list(range(6))]
+
+
 def test_katz_sums_to_one_and_base_scores(docs, texts, nothing):
     model, counts = katz.train(docs.where("doc_id % 3 <> 0"))
     every = np.arange(len(model.words) + 1)
