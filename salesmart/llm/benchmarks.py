@@ -29,6 +29,7 @@ BLOCK_BITS = 64 // BLOCKS
 MIN_SIMILARITY = 0.8
 WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 12)
 ITEM_CHARS_AT_ONCE = 4_000_000
+SLICE_BYTES = 1 << 18  # a word takes a hundred times its length while its windows are compared
 MATCHES = "doc_id bigint, item_id bigint, first_word bigint, n_words bigint, similarity double"
 
 
@@ -154,7 +155,7 @@ def _search(docs: DataFrame, items: list) -> DataFrame:
         return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
                                names=["doc_id", "item_id", "first_word", "n_words", "similarity"])
 
-    return map_text(docs, "text", search, MATCHES)
+    return map_text(docs, "text", search, MATCHES, SLICE_BYTES)
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -97,12 +97,12 @@ def _with_partners(texts: DataFrame, percent: int, size: int) -> DataFrame:
 
 
 def _class_sets(texts: DataFrame, size: int) -> DataFrame:
-    """``(key, n, grams, parts)`` of one text per class; parts counts the n-grams by range of their hash."""
+    """``(key, n, grams, parts)`` of each text; parts counts the n-grams by range of their hash."""
 
     def collect(part: pa.RecordBatch) -> pa.RecordBatch:
-        found = _sets(part.column(1), size)
+        found = _sets(part.column(0), size)
         parts = [np.bincount((g >> np.uint64(59)).astype(np.int64), minlength=SUFFIX_PARTS) for g in found]
-        return pa.record_batch([part.column(0), pa.array([len(g) for g in found], pa.int64()),
+        return pa.record_batch([pa.array([_key(g) for g in found], pa.int64()), pa.array([len(g) for g in found], pa.int64()),
                                 pa.array([g.view(np.int64) for g in found], pa.list_(pa.int64())),
                                 pa.array(parts, pa.list_(pa.int64()))], names=["key", "n", "grams", "parts"])
 
@@ -168,11 +168,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def similar_classes(texts: DataFrame, classes: DataFrame, percent: int = PERCENT, size: int = WORDS) -> DataFrame:
     """``(node, component)`` of all classes that have a partner.
 
-    ``texts`` has ``id``, ``key`` and ``text`` of every document, ``classes``
-    the ``key`` of each class and one ``id`` that has its text.
+    ``texts`` has ``id`` and ``text`` of every document, ``classes`` the ``key``
+    of each class and one ``id`` that has its text.  Keys are worked out again
+    from the texts: a column made by another Python step would give every task
+    a second Python process.
     """
     partners = cut_lineage(_with_partners(texts.select("text"), percent, size).join(classes, "key"))
-    chosen = texts.join(bounded_broadcast(partners), ["key", "id"], "left_semi").select("key", "text")
+    chosen = texts.join(bounded_broadcast(partners.select("id")), "id", "left_semi").select("text")
     sets = stored(_class_sets(chosen, size).dropDuplicates(["key"]), "ngram-sets")
     prefixes = stored(_prefixes(sets, percent), "ngram-prefixes")
 
@@ -219,11 +221,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     texts link with nothing and keep their own id.  Repeated rows are copies of
     each other.  A null id never becomes a component's id unless it has no other.
     """
-    texts = with_set_key(docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text")),
-                         "text", "key", "n_shingles", size)
-    members = cut_lineage(texts.drop("text"))
+    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
+    members = cut_lineage(with_set_key(texts, "text", "key", "n_shingles", size).drop("text"))
     classes = members.where("n_shingles > 0").groupBy("key").agg(F.min("id").alias("id"))
-    groups = similar_classes(texts.select("id", "key", "text"), classes, percent, size)
+    groups = similar_classes(texts, classes, percent, size)
     owner = classes.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
     lowest = owner.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import time
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -64,6 +65,19 @@ def test_near_duplicates_equal_all_pairs(docs, texts, nothing):
     assert jaccard.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_need_one_python_process_a_task(docs, monkeypatch):
+    inputs = []
+
+    def noted(df, *rest):
+        inputs.append(df._jdf.queryExecution().toString())
+        return text.map_text(df, *rest)
+
+    monkeypatch.setattr(jaccard, "map_text", noted)
+    jaccard.near_duplicates(docs).collect()
+    assert len(inputs) == 3
+    assert not [plan for plan in inputs if "MapInArrow" in plan]
+
+
 def test_repeated_passages_equal_all_strings(docs, texts, nothing):
     seen, expected = set(), {}
     for i, t in sorted(texts.items()):
@@ -185,6 +199,25 @@ def test_benchmark_items_are_found(spark, docs, nothing):
     assert benchmarks.find_items(nothing, table).count() == 0
 
 
+def test_item_search_takes_little_memory(spark, docs, monkeypatch):
+    rng, peaks = random.Random(3), []
+    batch = pa.record_batch([pa.array(range(300), pa.int64()), pa.array([words(rng, 600) for _ in range(300)])],
+                            names=["doc_id", "text"])
+
+    def measured(df, column, function, *rest):
+        tracemalloc.start()
+        for part in text.slices(batch, column, *rest[1:]):
+            function(part)
+        peaks.append(tracemalloc.get_traced_memory()[1] / 1e6)
+        tracemalloc.stop()
+        return text.map_text(df, column, function, *rest)
+
+    monkeypatch.setattr(benchmarks, "map_text", measured)
+    table = spark.createDataFrame([(1, words(rng, 40))], "item_id bigint, text string")
+    assert benchmarks.find_items(docs, table).count() == 0
+    assert peaks[0] < 60
+
+
 def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(8)
     items = {i: [f"w{rng.randrange(4000)}" for _ in range(64 + 40 * (i % 4))] for i in range(20)}
